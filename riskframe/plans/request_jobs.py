@@ -45,9 +45,7 @@ def score_accepted(checked: DataFrame, model: LinearModel, default_threshold: fl
     features follow the formulas with those inputs at 0. ``Complain = -1`` is a row error.
     """
     accepted = checked.where(F.col("status") == "accepted")
-    records = explode_records(accepted).join(
-        accepted.select("request_id", "threshold"), on="request_id", how="inner"
-    )
+    records = explode_records(accepted, keep=["threshold"])
     values = {c: F.col(c) for c in CHURN_REQUIRED}
     derived = C.derived_columns(values)
     inputs = {**values, **derived}

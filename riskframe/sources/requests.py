@@ -125,11 +125,12 @@ def request_errors(parsed: DataFrame) -> Column:
     )
 
 
-def explode_records(parsed: DataFrame) -> DataFrame:
+def explode_records(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record of a parsed request: request_id, position, customer_id, the typed
-    fields and record_errors."""
+    fields and record_errors (plus the request columns named in ``keep``)."""
     rows = parsed.where(F.col("parsed_ok")).select(
         "request_id",
+        *keep,
         "endpoint",
         F.col("customer_id").alias("_query_id"),
         "ids",
@@ -140,6 +141,7 @@ def explode_records(parsed: DataFrame) -> DataFrame:
     customer_id = F.when(F.col("endpoint") == SINGLE, F.col("_query_id")).otherwise(batch_id)
     return rows.select(
         "request_id",
+        *keep,
         F.col("position").cast("int").alias("position"),
         customer_id.cast("long").alias("customer_id"),
         *[F.col(f"rec.{f}").alias(f) for f in CHURN_REQUIRED],
