@@ -240,3 +240,53 @@ def preview_features(spark: SparkSession, source_dir: str) -> DataFrame:
     cleaned = cleaned_layer(read_raw_credit(spark, source_dir))
     bounds = fit_clip_bounds(cleaned).first()
     return preview(features_layer(cleaned, bounds), CREDIT_ID, 5)
+
+
+# Reference SQL (DuckDB dialect) for the reports, used to test the jobs above. The split only
+# depends on per-class counts, so the split reports are stated from those counts.
+_FILTERED_SQL = """
+SELECT * FROM credit_raw
+WHERE age BETWEEN 18 AND 120 AND SeriousDlqin2yrs IN (0, 1)
+"""
+
+CLASS_BY_SPLIT_REPORT_SQL = f"""
+WITH c AS (SELECT SeriousDlqin2yrs, COUNT(*) AS c FROM ({_FILTERED_SQL}) GROUP BY 1),
+s AS (
+  SELECT 'train' AS split, SeriousDlqin2yrs, (70 * c) // 100 AS n FROM c
+  UNION ALL SELECT 'valid', SeriousDlqin2yrs, (85 * c) // 100 - (70 * c) // 100 FROM c
+  UNION ALL SELECT 'test', SeriousDlqin2yrs, c - (85 * c) // 100 FROM c)
+SELECT split, CAST(SeriousDlqin2yrs AS INTEGER) AS SeriousDlqin2yrs, CAST(n AS BIGINT) AS n
+FROM s WHERE n > 0 ORDER BY split, SeriousDlqin2yrs
+"""
+
+SPLIT_SIZE_REPORT_SQL = f"""
+SELECT split, CAST(SUM(n) AS BIGINT) AS n FROM ({CLASS_BY_SPLIT_REPORT_SQL}) GROUP BY split ORDER BY split
+"""
+
+CLASS_BALANCE_REPORT_SQL = f"""
+SELECT CAST(SeriousDlqin2yrs AS INTEGER) AS SeriousDlqin2yrs, CAST(COUNT(*) AS BIGINT) AS n,
+       CAST(ROUND(100.0 * COUNT(*) / SUM(COUNT(*)) OVER (), 2) AS DECIMAL(5, 2)) AS pct
+FROM ({_FILTERED_SQL}) GROUP BY 1 ORDER BY 1
+"""
+
+MISSING_RATE_REPORT_SQL = f"""
+SELECT CAST(ROUND(AVG(CASE WHEN MonthlyIncome IS NULL OR isnan(MonthlyIncome) THEN 1.0 ELSE 0.0 END), 4)
+            AS DECIMAL(6, 4)) AS miss_income_rate,
+       CAST(ROUND(AVG(CASE WHEN NumberOfDependents IS NULL OR isnan(NumberOfDependents) THEN 1.0 ELSE 0.0 END), 4)
+            AS DECIMAL(6, 4)) AS miss_dep_rate
+FROM ({_FILTERED_SQL})
+"""
+
+AGE_GROUP_REPORT_SQL = f"""
+SELECT CASE WHEN age BETWEEN 18 AND 24 THEN '18-24' WHEN age BETWEEN 25 AND 34 THEN '25-34'
+            WHEN age BETWEEN 35 AND 44 THEN '35-44' WHEN age BETWEEN 45 AND 54 THEN '45-54'
+            WHEN age BETWEEN 55 AND 64 THEN '55-64' ELSE '65+' END AS age_group,
+       CAST(COUNT(*) AS BIGINT) AS n
+FROM ({_FILTERED_SQL}) GROUP BY 1 ORDER BY n DESC, age_group
+"""
+
+FIT_RAW_MEDIANS_SQL = """
+SELECT CAST(quantile_cont(CASE WHEN NOT isnan(MonthlyIncome) THEN MonthlyIncome END, 0.5) AS DOUBLE) AS med_income,
+       CAST(quantile_cont(CASE WHEN NOT isnan(NumberOfDependents) THEN NumberOfDependents END, 0.5) AS DOUBLE) AS med_dep
+FROM credit_raw
+"""

@@ -110,3 +110,66 @@ def holdout_fairness_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_roc_auc_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.approx_roc_auc(holdout_rows(spark, source_dir, "test"), [MODEL], "label", "score")
+
+
+# Reference SQL (DuckDB dialect) for the exact hold-out metrics, used to test the jobs above.
+ROC_AUC_BY_MODEL_SQL = """
+WITH t AS (SELECT model_name, label, score FROM holdout_scores
+           WHERE split = 'test' AND score IS NOT NULL AND NOT isnan(score)),
+pairs AS (
+  SELECT p.model_name,
+         SUM(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0 END) AS s,
+         COUNT(*) AS pn
+  FROM t p JOIN t n ON p.model_name = n.model_name AND p.label = 1 AND n.label = 0
+  GROUP BY p.model_name)
+SELECT t.model_name, CAST(COUNT(*) AS BIGINT) AS n, CAST(MAX(pairs.s / pairs.pn) AS DOUBLE) AS roc_auc
+FROM t LEFT JOIN pairs ON t.model_name = pairs.model_name
+GROUP BY t.model_name
+"""
+
+BRIER_BY_MODEL_SQL = """
+SELECT model_name, AVG((score - label) * (score - label)) AS brier
+FROM holdout_scores WHERE split = 'test' AND score IS NOT NULL AND NOT isnan(score)
+GROUP BY model_name
+"""
+
+CONFUSION_AT_THRESHOLD_SQL = """
+SELECT model_name,
+       CAST(COUNT(*) FILTER (WHERE label = 0 AND score < 0.5) AS BIGINT) AS tn,
+       CAST(COUNT(*) FILTER (WHERE label = 0 AND score >= 0.5) AS BIGINT) AS fp,
+       CAST(COUNT(*) FILTER (WHERE label = 1 AND score < 0.5) AS BIGINT) AS fn,
+       CAST(COUNT(*) FILTER (WHERE label = 1 AND score >= 0.5) AS BIGINT) AS tp
+FROM holdout_scores WHERE split = 'test' AND score IS NOT NULL AND NOT isnan(score)
+GROUP BY model_name
+"""
+
+AVERAGE_PRECISION_BY_MODEL_SQL = """
+WITH t AS (SELECT model_name, label, score FROM holdout_scores
+           WHERE split = 'test' AND score IS NOT NULL AND NOT isnan(score)),
+d AS (SELECT model_name, score, SUM(label) AS p, COUNT(*) - SUM(label) AS q FROM t GROUP BY 1, 2),
+c AS (SELECT model_name, score, p,
+             SUM(p) OVER (PARTITION BY model_name ORDER BY score DESC) AS tp,
+             SUM(q) OVER (PARTITION BY model_name ORDER BY score DESC) AS fp,
+             SUM(p) OVER (PARTITION BY model_name) AS pos
+      FROM d)
+SELECT model_name,
+       CAST(CASE WHEN MAX(pos) > 0 THEN SUM(p * tp / (tp + fp)) / MAX(pos) END AS DOUBLE) AS pr_auc
+FROM c GROUP BY model_name
+"""
+
+GROUP_RATES_BY_AGE_BAND_SQL = """
+WITH t AS (
+  SELECT model_name, label, score >= 0.5 AS pos,
+         CASE WHEN age BETWEEN 18 AND 24 THEN '18-24' WHEN age BETWEEN 25 AND 34 THEN '25-34'
+              WHEN age BETWEEN 35 AND 44 THEN '35-44' WHEN age BETWEEN 45 AND 54 THEN '45-54'
+              WHEN age BETWEEN 55 AND 64 THEN '55-64' WHEN age BETWEEN 65 AND 120 THEN '65+' END AS age_group
+  FROM holdout_scores WHERE split = 'test' AND score IS NOT NULL AND NOT isnan(score))
+SELECT model_name, age_group,
+       CAST(COUNT(*) AS BIGINT) AS n,
+       CAST(COUNT(*) FILTER (WHERE label = 1) AS BIGINT) AS n_pos,
+       CAST(COUNT(*) FILTER (WHERE label = 0) AS BIGINT) AS n_neg,
+       CAST(AVG(CASE WHEN pos THEN 1.0 ELSE 0.0 END) AS DOUBLE) AS selection_rate,
+       CAST(AVG(CASE WHEN pos THEN 1.0 ELSE 0.0 END) FILTER (WHERE label = 1) AS DOUBLE) AS tpr,
+       CAST(AVG(CASE WHEN pos THEN 1.0 ELSE 0.0 END) FILTER (WHERE label = 0) AS DOUBLE) AS fpr
+FROM t GROUP BY model_name, age_group
+"""

@@ -21,18 +21,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def lake_dir(spark: SparkSession) -> str:
     """Root folder for written layers, models and stream sinks.
 
-    ``riskframe.lake.dir`` wins; otherwise a folder under ``spark.checkpoint.dir``. Both must be on
-    storage every executor sees.
+    ``riskframe.lake.dir`` wins; otherwise a folder under ``spark.checkpoint.dir``; otherwise one
+    under the session's warehouse folder. Whichever is used must be on storage every executor sees.
     """
     value = spark.conf.get(LAKE_CONF, None)
     if value:
         return value.rstrip("/")
-    cp = checkpoint_dir(spark)
-    if not cp:
-        raise RuntimeError(
-            f"set {LAKE_CONF} or spark.checkpoint.dir to a shared folder for the written tables"
-        )
-    return cp.rstrip("/") + "/riskframe-lake"
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return base.rstrip("/") + "/riskframe-lake"
 
 
 def source_namespace(source_dir: str) -> str:
