@@ -35,18 +35,14 @@ def _is_number_type(t: Column) -> Column:
     return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
 
 
-def _field(rec: Column, name: str) -> tuple[Column, Column]:
-    """(value as double or NULL, type error flag) of one record field."""
-    path = f"$.{name}"
-    t = F.schema_of_variant(F.variant_get(rec, path, "variant"))
-    text = F.trim(F.try_variant_get(rec, path, "string"))
+def _field(fv: Column) -> tuple[Column, Column]:
+    """(value as double or NULL, type error flag) of one extracted field variant."""
+    t = F.schema_of_variant(fv)
+    text = F.trim(F.try_variant_get(fv, "$", "string"))
     is_num = _is_number_type(t)
     is_str = t == "STRING"
     good_str = is_str & text.rlike(DECIMAL_STRING)
-    value = (
-        F.when(is_num, F.try_variant_get(rec, path, "double"))
-        .when(good_str, text.try_cast("double"))
-    )
+    value = F.when(is_num, F.try_variant_get(fv, "$", "double")).when(good_str, text.try_cast("double"))
     bad = F.coalesce(
         (is_str & ~good_str & (text != "NaN")) | (t.isNotNull() & ~is_num & ~is_str & (t != "VOID")),
         F.lit(False),
@@ -54,18 +50,25 @@ def _field(rec: Column, name: str) -> tuple[Column, Column]:
     return value, bad
 
 
-def parse_record(rec: Column, fields: Sequence[str] = CHURN_REQUIRED) -> Column:
-    """Struct of the typed fields plus ``record_errors`` for one record variant."""
-    is_null_record = F.coalesce(F.is_variant_null(rec), F.lit(True))
+def extract_fields(rec: Column, fields: Sequence[str] = CHURN_REQUIRED) -> Column:
+    """Struct of each field's raw variant (one lookup per field) and a null-record flag."""
+    return F.struct(
+        F.coalesce(F.is_variant_null(rec), F.lit(True)).alias("_null_record"),
+        *[F.variant_get(rec, f"$.{f}", "variant").alias(f) for f in fields],
+    )
+
+
+def parse_record(raw: Column, fields: Sequence[str] = CHURN_REQUIRED) -> Column:
+    """Struct of the typed fields plus ``record_errors`` from an :func:`extract_fields` struct."""
     values: dict[str, Column] = {}
     conds: list[tuple[Column, str]] = []
     for f in fields:
-        v, bad = _field(rec, f)
+        v, bad = _field(raw[f])
         values[f] = v
         conds.append((bad, f"type:{f}"))
         conds.append((v.isNull() & ~bad, f"missing:{f}"))
     conds += [(~values[f].between(lo, hi), f"range:{f}") for f, lo, hi in CHURN_RANGES if f in values]
-    errors = F.when(is_null_record, F.array(F.lit("null_record"))).otherwise(error_codes(conds))
+    errors = F.when(raw["_null_record"], F.array(F.lit("null_record"))).otherwise(error_codes(conds))
     return F.struct(*[values[f].alias(f) for f in fields], errors.alias("record_errors"))
 
 
@@ -74,13 +77,13 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
 
     Malformed or wrongly shaped bodies get ``parsed_ok`` false and NULL records.
     """
-    v = F.try_parse_json(F.col("body"))
+    # Parse once into a column; every later check reads the parsed value.
+    with_v = requests.withColumn("_v", F.try_parse_json(F.col("body")))
+    v = F.col("_v")
     t = F.schema_of_variant(v)
     is_object = F.coalesce(t.startswith("OBJECT"), F.lit(False))
-    customers = F.variant_get(v, "$.customers", "variant")
-    customers_type = F.schema_of_variant(customers)
-    ids_v = F.variant_get(v, "$.customer_ids", "variant")
-    ids_type = F.schema_of_variant(ids_v)
+    customers_type = F.schema_of_variant(F.variant_get(v, "$.customers", "variant"))
+    ids_type = F.schema_of_variant(F.variant_get(v, "$.customer_ids", "variant"))
     ids_items = F.try_variant_get(v, "$.customer_ids", "array<variant>")
     ids_ok = (
         ids_type.isNull()
@@ -97,13 +100,13 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
         F.when(endpoint == SINGLE, F.array(v))
         .when(endpoint == BATCH, F.try_variant_get(v, "$.customers", "array<variant>"))
     )
-    records = F.transform(raw_records, lambda r: parse_record(r))
-    ids = F.try_variant_get(v, "$.customer_ids", "array<bigint>")
-    return (
-        requests.withColumn("parsed_ok", parsed_ok)
-        .withColumn("records", F.when(F.col("parsed_ok"), records))
-        .withColumn("ids", F.when(F.col("parsed_ok") & (endpoint == BATCH), ids))
+    staged = (
+        with_v.withColumn("parsed_ok", parsed_ok)
+        .withColumn("ids", F.when(F.col("parsed_ok") & (endpoint == BATCH), F.try_variant_get(v, "$.customer_ids", "array<bigint>")))
+        .withColumn("_raw", F.when(F.col("parsed_ok"), F.transform(raw_records, lambda r: extract_fields(r))))
+        .drop("_v")
     )
+    return staged.withColumn("records", F.transform(F.col("_raw"), lambda r: parse_record(r))).drop("_raw")
 
 
 def request_errors(parsed: DataFrame) -> Column:
