@@ -117,19 +117,19 @@ def mix(
     placed = join_counted(docs, sources, ["_source"])
     placed = placed.withColumn("_draw", F.xxhash64(F.lit(seed), F.col(id_col), F.col("_size")))
     placed = placed.withColumn("_shard", F.pmod(F.col("_draw"), F.col("shards")))
-    cells = placed.groupBy("_source", "_shard").agg(F.sum("_size").alias("_words"), F.first("source_blocks").alias("_seats"))
-    cells = cut(apportion(cells, ["_source"], "_shard", "_words", "_seats", "_blocks").drop("_seats"))
+    cells = placed.groupBy("_source", "_shard").agg(F.sum("_size").alias("_cell_words"), F.first("source_blocks").alias("_seats"))
+    cells = cut(apportion(cells, ["_source"], "_shard", "_cell_words", "_seats", "_blocks").drop("_seats"))
 
     order = Window.partitionBy("_source", "_shard").orderBy(F.xxhash64(F.lit(seed + 1), "_draw"), id_col, "_size")
     before = F.coalesce(F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    quota = F.least(F.col("_blocks") * block_words, F.col("_words") * most_repeats)
-    once_more = F.greatest(F.least(quota % F.col("_words") - F.col("_before"), F.col("_size")), F.lit(0))
-    taken = F.when(F.col("_size") > 0, F.floor(quota / F.col("_words")) * F.col("_size") + once_more).otherwise(0)
+    quota = F.least(F.col("_blocks") * block_words, F.col("_cell_words") * most_repeats)
+    once_more = F.greatest(F.least(quota % F.col("_cell_words") - F.col("_before"), F.col("_size")), F.lit(0))
+    taken = F.when(F.col("_size") > 0, F.floor(quota / F.col("_cell_words")) * F.col("_size") + once_more).otherwise(0)
     return (
         join_counted(placed, cells, ["_source", "_shard"])
         .withColumn("_before", before)
         .withColumn("taken", taken.cast("long"))
-        .drop("_size", "_source", "_draw", "_shard", "_words", "_blocks", "_before", "shards", "source_blocks")
+        .drop("_size", "_source", "_draw", "_shard", "_cell_words", "_blocks", "_before", "shards", "source_blocks")
     )
 
 

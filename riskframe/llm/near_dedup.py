@@ -31,6 +31,7 @@ from riskframe.llm.shared import cut, join_counted
 COORDINATES = 64
 LEAST_MATCHES = 32
 SIMILARITY_PERCENT = 80
+LOT_PAIRS = 20_000
 _SEEDS = scramble(np.arange(1, 1025, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -67,7 +68,10 @@ def _sign(docs: DataFrame, width: int, coordinates: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Of pairs ``a``, ``b`` of document ids, those whose full shingle sets are similar enough."""
+    """Of pairs ``a``, ``b`` of document ids, those whose full shingle sets are similar enough.
+
+    Pairs are compared in lots of bounded size. A lot receives each set once, however many of its pairs need it.
+    """
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -77,20 +81,22 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
                     {"node": part["doc_id"].to_numpy(), "shingles": [shingle_set(t, width).tobytes() for t in part["text"]]}
                 )
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            good = []
-            for left, right in zip(batch["set_a"], batch["set_b"], strict=True):
-                x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.loc[good, ["a", "b"]]
-
-    nodes = cut(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    def compare(part: pd.DataFrame, needed: pd.DataFrame) -> pd.DataFrame:
+        found = dict(zip(needed["node"], needed["shingles"], strict=True))
+        good = []
+        for a, b in zip(part["a"], part["b"], strict=True):
+            x, y = np.frombuffer(found[a], np.uint64), np.frombuffer(found[b], np.uint64)
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            good.append(100 * both >= percent * (len(x) + len(y) - both))
+        return part.loc[good, ["a", "b"]]
+
+    lots = max(1, -(-pairs.count() // LOT_PAIRS))
+    pairs = cut(pairs.repartitionByRange(lots, "a", "b").withColumn("lot", F.spark_partition_id()))
+    wanted = cut(pairs.select("lot", F.explode(F.array("a", "b")).alias("node")).distinct())
+    nodes = cut(wanted.select(F.col("node").alias("doc_id")).distinct())
     shingles = cut(join_counted(docs, nodes, ["doc_id"], "left_semi").mapInPandas(sets, "node long, shingles binary"))
-    first = shingles.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
-    second = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-    return cut(pairs.join(first, "a").join(second, "b").mapInPandas(compare, "a long, b long"))
+    needed = wanted.withColumnRenamed("lot", "set_lot").join(shingles, "node").groupBy("set_lot")
+    return cut(pairs.groupBy("lot").cogroup(needed).applyInPandas(compare, "a long, b long"))
 
 
 def _close_in_size(percent: int):

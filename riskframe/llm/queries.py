@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.exact_dedup import exact_duplicates
+from riskframe.llm.licenses import find_licenses, known_licenses
+from riskframe.llm.line_dedup import remove_repeated_lines
 from riskframe.llm.mixing import count_words, mix
 from riskframe.llm.near_dedup import near_duplicates
 from riskframe.llm.packing import pack, token_pieces
+from riskframe.llm.quality import QualityModel, fit_quality, held_out, score_quality
 from riskframe.llm.shared import cut
 from riskframe.llm.token_files import read_token_files, write_token_files
 from riskframe.llm.tokens import ship_tokenizer
+from riskframe.llm.toxicity import fit_toxicity, score_toxicity
+from riskframe.llm.vector_search import top_k
 from riskframe.sources.tables import read_table
 
+GOOD_QUALITY = 0.7
+TOXIC = 0.5
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -43,3 +50,51 @@ def write_and_read_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's place, length and checksum, read back from token files written for the whole table."""
     blocks = write_token_files(read_table(spark, source_dir, "documents"), ship_tokenizer(spark))
     return read_token_files(blocks).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents without the passages of several lines that an earlier document already holds."""
+    return remove_repeated_lines(read_table(spark, source_dir, "documents")).select("doc_id", "text", "removed_chunks")
+
+
+def _labelled(spark: SparkSession, source_dir: str, label: str, docs: DataFrame) -> DataFrame:
+    labels = read_table(spark, source_dir, "labels").select("doc_id", label).filter(F.col(label).isNotNull())
+    return docs.select("doc_id", "text").join(labels, "doc_id")
+
+
+def fit_document_quality(spark: SparkSession, source_dir: str) -> QualityModel:
+    """The quality model of a folder's labelled documents, without the quarter that is held out for testing."""
+    labelled = _labelled(spark, source_dir, "quality", read_table(spark, source_dir, "documents"))
+    return fit_quality(labelled.filter(~held_out("doc_id", 4, 2)))
+
+
+def score_document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality scores of all documents."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    scored = score_quality(docs, fit_document_quality(spark, source_dir))
+    return scored.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score", _at_least("score", GOOD_QUALITY))
+
+
+def score_document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity scores of all documents; a fifth of the labels is held out for testing."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(_labelled(spark, source_dir, "toxic", docs).filter(~held_out("doc_id", 5, 0)))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", _at_least("score", TOXIC))
+
+
+def _at_least(score: str, threshold: float) -> Column:
+    return (F.col(score) >= threshold).cast("int").alias("predicted")
+
+
+def find_document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known licences that documents consist of or state on a line."""
+    return find_licenses(read_table(spark, source_dir, "documents"), known_licenses(spark))
+
+
+def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest integer inner products for every fiftieth vector, over vectors scaled to whole numbers."""
+    scaled = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    finite = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < float('infinity'))")
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", F.when(finite, scaled).alias("vector"))
+    return top_k(vectors, "vec_id % 50 = 0", k=5)

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 BATCH_CHARS = 2_000_000
 _DOUBLE_SPACE = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
