@@ -39,7 +39,7 @@ EDGE, OTHER = 27, 28
 TRIPLES = 32**3
 #: Digits and signs that stand for letters in disguised words.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
-_SPELLED_OUT = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
+_SPELLED_OUT = re.compile(r"(?<!\S)(?:\w[ .*_-]){2,}\w(?!\w)")
 _EDGES = ".,;:!?\"'()[]{}*_-"
 
 
@@ -60,7 +60,7 @@ def words_of(text: str | None) -> list[str]:
 
 def _joined(letters: re.Match) -> str:
     """Letters spelled out as one word, unless they are too many or too alike to be one."""
-    word = letters[0].replace(" ", "")
+    word = letters[0][::2]
     return word if len(word) <= LONGEST_WORD and len(set(word)) > 2 else letters[0]
 
 
