@@ -39,7 +39,7 @@ EDGE, OTHER = 27, 28
 TRIPLES = 32**3
 #: Digits and signs that stand for letters in disguised words.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
-_SPELLED_OUT = re.compile(r"(?<!\S)(?:\w[ .*_-]){2,}\w(?!\w)")
+_SPELLED_OUT = re.compile(r"(?<!\S)\w([ .*_-])(?:\w\1)+\w(?!\w)")
 _EDGES = ".,;:!?\"'()[]{}*_-"
 
 
