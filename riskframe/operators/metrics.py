@@ -55,7 +55,7 @@ def curve(df: DataFrame, by: Sequence[str], label: str, score: str, buckets: int
 def _ranking_aggs() -> list[Column]:
     pn = F.first("tot_pos").cast("double") * F.first("tot_neg").cast("double")
     auc_sum = F.sum(F.col("q").cast("double") * (F.col("tp_at").cast("double") - F.col("p") / 2.0))
-    ap_sum = F.sum(F.col("p") * F.col("tp_at") / (F.col("tp_at") + F.col("fp_at")))
+    ap_sum = F.sum(F.col("p").cast("double") * F.col("tp_at") / (F.col("tp_at") + F.col("fp_at")))
     return [
         F.when(pn > 0, auc_sum / pn).alias("roc_auc"),
         F.when(F.first("tot_pos") > 0, ap_sum / F.first("tot_pos")).alias("pr_auc"),

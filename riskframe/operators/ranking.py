@@ -13,6 +13,7 @@ shuffles it otherwise.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -21,17 +22,22 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 1024
+ROWS_PER_RANGE = 1_000_000
 
 
 def quantile_splits(df: DataFrame, order_col: str, buckets: int = DEFAULT_BUCKETS) -> list[float]:
     """Ascending split points, roughly equal-frequency, for cutting ``order_col`` into ranges.
 
-    Computed with ``percentile_approx`` in one pass; the list has at most ``buckets + 1`` entries
-    whatever the data size.
+    Computed with ``percentile_approx`` in one pass. Beyond ``buckets`` times ``ROWS_PER_RANGE`` rows a
+    second pass makes more ranges, so that a range does not grow with the data. Infinite values fall
+    into the first and last range and are no split points themselves.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10 * buckets).alias("q")).first()
-    cuts = sorted({float(v) for v in (row["q"] or []) if v is not None})
+    quantiles = F.percentile_approx(F.col(order_col).cast("double"), probs, 10 * buckets)
+    row = df.agg(quantiles.alias("q"), F.count(order_col).alias("n")).first()
+    if (needed := -(-row["n"] // ROWS_PER_RANGE)) > buckets:
+        return quantile_splits(df, order_col, needed)
+    cuts = sorted({float(v) for v in (row["q"] or []) if v is not None and math.isfinite(v)})
     return [float("-inf"), *cuts, float("inf")]
 
 
@@ -47,6 +53,11 @@ def with_range_bucket(df: DataFrame, order_col: str, buckets: int = DEFAULT_BUCK
     return bucketed.drop(tmp)
 
 
+def hash_bits(rows: int) -> int:
+    """Leading hash bits that cut ``rows`` rows into ranges of at most about ``ROWS_PER_RANGE`` each."""
+    return max(10, math.ceil(math.log2(max(1, rows) / ROWS_PER_RANGE)))
+
+
 def with_hash_bucket(df: DataFrame, hash_col: str, bits: int = 10) -> DataFrame:
     """Add ``_bucket`` from the leading bits of a uniform 64-bit hash (order preserving)."""
     return df.withColumn(BUCKET, F.shiftright(F.col(hash_col), 64 - bits))

@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import row_hash
-from riskframe.operators.ranking import join_on_keys, row_ranks, with_hash_bucket
+from riskframe.operators.ranking import hash_bits, join_on_keys, row_ranks, with_hash_bucket
 
 
-def rank_within_class(df: DataFrame, label: str, seed: int, bits: int = 10) -> DataFrame:
+def rank_within_class(df: DataFrame, label: str, seed: int, bits: int | None = None) -> DataFrame:
     """Add ``_rank``: 1-based, in a seeded random order within each label class."""
     cols = df.columns
     keyed = df.withColumn("_h1", row_hash(seed, cols)).withColumn("_h2", row_hash(seed + 7919, cols))
+    bits = bits or hash_bits(df.count())
     ranked = row_ranks(with_hash_bucket(keyed, "_h1", bits), [label], ["_h1", "_h2"], rank_col="_rank")
     return ranked.drop("_bucket", "_h1", "_h2")
 

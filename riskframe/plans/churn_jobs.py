@@ -8,7 +8,6 @@ reseller holding a tenth of all rows costs one partial row per task, not one ove
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from riskframe.operators import churn as C
 from riskframe.operators.quantiles import approx_percentiles, exact_percentiles, long_values
 from riskframe.presets import CHURN_DERIVED, CHURN_FIELDS, CHURN_MODEL_VERSION, SWEEP_THRESHOLDS
 from riskframe.session import job_root
-from riskframe.sources.layers import read_layer, write_and_read
+from riskframe.sources.layers import latest_version, read_layer, write_and_read
 from riskframe.sources.model_store import LinearModel, read_model
 from riskframe.sources.tables import read_table
 
@@ -74,9 +73,16 @@ def threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
 def scores_with_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid records' probabilities next to their delivered fields, matched by record key."""
     model = read_model(spark, source_dir, CHURN_MODEL_VERSION)
-    # Scoring leaves the delivered fields untouched, so the key-matched frame is the scored one.
-    return scored_valid(spark, source_dir, model).select(
-        "record_id", "customer_id", *CHURN_FIELDS, "churn_probability", "prediction"
+    return with_delivered_fields(read_table(spark, source_dir, "churn_records"), model)
+
+
+def with_delivered_fields(records: DataFrame, model: LinearModel, threshold: float = 0.5) -> DataFrame:
+    """Score valid records and return the fields as delivered, so that NaN stays NaN."""
+    delivered = records.withColumns({f"_delivered_{c}": F.col(c) for c in CHURN_FIELDS})
+    rows = C.distinct_records(C.prepare_records(delivered)).where(F.size("errors") == 0)
+    fields = [F.col(f"_delivered_{c}").alias(c) for c in CHURN_FIELDS]
+    return C.score_records(rows, model, threshold).select(
+        "record_id", "customer_id", *fields, "churn_probability", "prediction"
     )
 
 
@@ -166,10 +172,7 @@ def customer_table_dir(spark: SparkSession, source_dir: str) -> str:
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The table's current version, or None before its first write."""
-    try:
-        return read_layer(spark, table_dir)
-    except AnalysisException:
-        return None
+    return read_layer(spark, table_dir) if latest_version(spark, table_dir) else None
 
 
 def latest_score_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:

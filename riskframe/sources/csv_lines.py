@@ -96,21 +96,6 @@ def parse_raw_credit(
     return typed, rejected
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files as a line table: file name, 1-based line number and the line text.
-
-    ``wholetext`` keeps each file in one row so line numbers are exact; the lines are then
-    exploded on the executors. Suited to many files of moderate size, as CSV exports usually are.
-    """
-    files = spark.read.option("wholetext", "true").text(path).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), "value"
-    )
-    # A final newline ends the last line; it does not start another one.
-    text = F.regexp_replace(F.col("value"), r"\n$", "")
-    exploded = files.select("file_name", F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-
-
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read applicant CSV files with their header, inferring types; NA and empty cells are NULL.
 

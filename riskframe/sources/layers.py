@@ -1,7 +1,8 @@
 """Versioned table writes for the layers, reports and model manifests.
 
-Each write goes to a fresh version folder and then flips a one-row pointer table, so a replaced
-table is swapped in one step and a reader that already listed the old version keeps working.
+Each write goes to a fresh version folder and then adds the version to a list; the newest listed
+version is the table. Nothing is deleted, so a write that stops at any point leaves the table as it
+was, and a reader that already listed the old version keeps working.
 Old versions are left in place for a retention job to remove.
 """
 
@@ -11,7 +12,9 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POINTER = "_current"
 
@@ -22,24 +25,42 @@ def write_table(
     partition_by: Sequence[str] | None = None,
 ) -> str:
     """Write ``df`` as the new version of the table at ``table_dir``; return the version path."""
-    version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    spark = df.sparkSession
+    last = latest_version(spark, table_dir)
+    number = max(int(time.time() * 1000), int(last[1:14]) + 1 if last else 0)
+    version = f"v{number:013d}-{uuid.uuid4().hex[:8]}"
     path = f"{table_dir.rstrip('/')}/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(
         f"{table_dir.rstrip('/')}/{POINTER}"
     )
     return path
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A Parquet folder, or None if the folder does not exist; any other failure is raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Name of the newest complete version, or None before the first write."""
+    listed = read_if_there(spark, f"{table_dir.rstrip('/')}/{POINTER}", "version string")
+    return listed.agg(F.max("version")).first()[0] if listed is not None else None
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str:
-    row = spark.read.parquet(f"{table_dir.rstrip('/')}/{POINTER}").first()
-    if row is None:
+    version = latest_version(spark, table_dir)
+    if version is None:
         raise FileNotFoundError(f"no current version for table {table_dir}")
-    return f"{table_dir.rstrip('/')}/{row['version']}"
+    return f"{table_dir.rstrip('/')}/{version}"
 
 
 def read_layer(spark: SparkSession, table_dir: str) -> DataFrame:

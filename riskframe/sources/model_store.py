@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from riskframe.sources.tables import read_table
 
-MAX_TERMS = 10_000
-
 
 @dataclass(frozen=True)
 class Term:
@@ -53,11 +51,8 @@ def load_linear_model(cards: DataFrame, terms: DataFrame, version: str) -> Linea
     rows = (
         unique_terms(terms.where(F.col("model_version") == version))
         .orderBy("position")
-        .limit(MAX_TERMS + 1)
         .collect()
     )
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"model {version!r} has more than {MAX_TERMS} terms")
     return LinearModel(
         version=version,
         name=card["model_name"],

@@ -28,6 +28,8 @@ from riskframe.presets import CHURN_RANGES, CHURN_REQUIRED
 SINGLE = "/predict"
 BATCH = "/predict/batch"
 DECIMAL_STRING = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+#: With this setting an object that repeats a key parses and keeps the key's last value.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -75,10 +77,16 @@ def parse_record(raw: Column, fields: Sequence[str] = CHURN_REQUIRED) -> Column:
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add ``parsed_ok``, ``records`` (array of parsed structs) and ``ids`` (customer id array).
 
-    Malformed or wrongly shaped bodies get ``parsed_ok`` false and NULL records.
+    Malformed or wrongly shaped bodies get ``parsed_ok`` false and NULL records; so do bodies with text
+    after their JSON value. Of repeated keys the last counts.
     """
-    # Parse once into a column; every later check reads the parsed value.
-    with_v = requests.withColumn("_v", F.try_parse_json(F.col("body")))
+    # The parser stops after the first JSON value. Between brackets, with the body's digest as a second
+    # element, any text after that value makes the whole malformed or longer, so it is noticed.
+    requests.sparkSession.conf.set(REPEATED_KEYS, "true")
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit(',"'), F.sha2("body", 256), F.lit('"]'))
+    pair = F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
+    whole = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, F.lit(1)), "$", "string") == F.sha2("body", 256))
+    with_v = requests.withColumn("_v", F.when(whole, F.get(pair, F.lit(0))))
     v = F.col("_v")
     t = F.schema_of_variant(v)
     is_object = F.coalesce(t.startswith("OBJECT"), F.lit(False))

@@ -12,7 +12,6 @@ it processes what has arrived, then stops; a scheduler (or ``trigger_interval``)
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,7 +21,7 @@ from riskframe.plans.churn_jobs import latest_per_customer, merge_latest, read_c
 from riskframe.plans.request_jobs import SCORED_COLUMNS, batch_summary, score_accepted, validated
 from riskframe.presets import CHURN_MODEL_VERSION
 from riskframe.session import job_root
-from riskframe.sources.layers import read_layer, write_table
+from riskframe.sources.layers import read_if_there, read_layer, write_table
 from riskframe.sources.model_store import LinearModel, read_model
 from riskframe.sources.tables import read_table, table_path
 
@@ -70,10 +69,8 @@ def _batch_folder(df: DataFrame, root: str, batch_id: int) -> None:
 
 def _read_batches(spark: SparkSession, root: str, schema: str, columns) -> DataFrame:
     """All micro-batch folders under ``root`` (empty with ``schema`` before the first batch)."""
-    try:
-        return spark.read.parquet(root).select(*columns)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    found = read_if_there(spark, root)
+    return found.select(*columns) if found is not None else spark.createDataFrame([], schema)
 
 
 # ---- scoring requests -------------------------------------------------------------------------

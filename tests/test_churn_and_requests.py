@@ -12,22 +12,23 @@ from riskframe.sources.model_store import LinearModel, Term
 from riskframe.sources.requests import explode_records, parse_bodies
 
 FIELDS = list(CHURN_FIELDS)
-# Scoring records: valid, second, extreme, zero, fractional, risky.
+# Customers invented for these tests; fractions, zeros and large counts are on purpose.
 RECORDS = {
-    "valid": [12, 2, 8, 3.5, 3, 4, 5, 0, 15, 4, 25, 3, 250],
-    "second": [24, 1, 5, 2, 2, 5, 3, 0, 10, 8, 40, 1, 400],
-    "extreme": [1000, 3, 100, 24, 10, 1, 50, 1, 100, 100, 1000, 365, 10000],
-    "zero": [0, 1, 0, 0, 0, 1, 1, 0, 0, 0, 0, 0, 0],
-    "fractional": [12.75, 1.5, 8.25, 2.75, 2, 3.5, 4, 0.5, 12.75, 3.25, 15.5, 2.75, 187.5],
-    "risky": [3, 3, 20, 1, 1, 2, 10, 1, 25, 1, 5, 15, 50],
+    "steady": [20, 3, 14, 2.5, 4, 3, 2, 0, 12, 2, 30, 6, 96],
+    "busy": [8, 1, 9, 4, 2, 4, 6, 1, 18, 5, 10, 2, 55],
+    "long": [640, 2, 70, 12, 7, 2, 30, 1, 60, 40, 320, 200, 4800],
+    "new": [0, 2, 3, 1, 1, 5, 1, 0, 11, 0, 4, 1, 18],
+    "parts": [7.5, 2.5, 6.75, 1.25, 3, 4.5, 2, 0.5, 13.5, 1.5, 6, 4.25, 40.5],
+    "idle": [16, 1, 25, 0, 1, 1, 3, 1, 14, 0, 0, 30, 0],
 }
+# Worked out by hand: orders per month, cashback per order, hours times orders, satisfaction over complaints plus one.
 EXPECTED = {
-    "valid": (2.083333, 10, 87.5, 4),
-    "second": (1.666667, 10, 80, 5),
-    "extreme": (1, 10, 24000, 0.5),
-    "zero": (0, 0, 0, 1),
-    "fractional": (1.215686, 12.096774, 42.625, 2.333333),
-    "risky": (1.666667, 10, 5, 1),
+    "steady": (1.5, 3.2, 75, 3),
+    "busy": (1.25, 5.5, 40, 2),
+    "long": (0.5, 15, 3840, 1),
+    "new": (0, 4.5, 4, 5),
+    "parts": (0.8, 6.75, 7.5, 3),
+    "idle": (0, 0, 0, 0.5),
 }
 SCHEMA = "record_id long, customer_id long, " + ", ".join(f"{c} double" for c in FIELDS + list(CHURN_DERIVED))
 
@@ -44,15 +45,15 @@ def test_derived_features(spark):
 
 
 def test_supplied_derived_values_are_kept(spark):
-    vals = [float(v) for v in RECORDS["valid"]]
+    vals = [float(v) for v in RECORDS["steady"]]
     df = frame(spark, [(1, 1, *vals, 9.0, None, 1.5, None)])
     r = C.with_derived(df).first()
     assert r["AvgOrdersPerMonth"] == 9.0 and r["EngagementScore"] == 1.5
-    assert r["AvgCashbackPerOrder"] == pytest.approx(10.0)
+    assert r["AvgCashbackPerOrder"] == pytest.approx(3.2)
 
 
 def test_validation_codes(spark):
-    base = [float(v) for v in RECORDS["valid"]]
+    base = [float(v) for v in RECORDS["steady"]]
 
     def with_(i, value):
         v = list(base)
@@ -87,11 +88,11 @@ def test_score_matches_formula(spark):
         "t", "m", "LogisticRegression", -1.0, ("Tenure", "EngagementScore", "Unknown"),
         (Term(0, "Tenure", 0.0, 10.0, 5.0, 0.5), Term(1, "EngagementScore", 0.0, 50.0, 25.0, -0.2), Term(2, "Unknown", 0.0, 1.0, 2.0, 3.0)),
     )
-    vals = [float(v) for v in RECORDS["valid"]]
+    vals = [float(v) for v in RECORDS["steady"]]
     out = C.score_churn(frame(spark, [(1, 7, *vals, None, None, None, None)]), model, 0.5).first()
     import math
 
-    z = -1.0 + 0.5 * (12 - 10) / 5 + -0.2 * (87.5 - 50) / 25 + 3.0 * (0 - 1) / 2
+    z = -1.0 + 0.5 * (20 - 10) / 5 + -0.2 * (75 - 50) / 25 + 3.0 * (0 - 1) / 2
     assert out["churn_probability"] == pytest.approx(1 / (1 + math.exp(-z)))
     assert out["prediction"] == (out["churn_probability"] > 0.5)
     with pytest.raises(ValueError):
@@ -99,7 +100,7 @@ def test_score_matches_formula(spark):
 
 
 REQ_SCHEMA = "request_id long, received_at timestamp, endpoint string, customer_id long, threshold double, body string"
-GOOD = '{"Tenure": 12, "CityTier": 2, "WarehouseToHome": 8, "HourSpendOnApp": 3.5, "NumberOfDeviceRegistered": 3, "SatisfactionScore": 4, "NumberOfAddress": 5, "Complain": 0}'
+GOOD = '{"Tenure": 20, "CityTier": 3, "WarehouseToHome": 14, "HourSpendOnApp": 2.5, "NumberOfDeviceRegistered": 4, "SatisfactionScore": 3, "NumberOfAddress": 2, "Complain": 0}'
 
 
 def requests(spark, rows):
@@ -116,8 +117,8 @@ def test_request_validation(spark):
         (6, "/predict/batch", None, None, '{"customers": [' + GOOD + ", " + GOOD + '], "customer_ids": [9]}'),
         (7, "/predict/batch", None, None, '{"customers": []}'),
         (8, "/predict/batch", None, None, '{"customers": [null]}'),
-        (9, "/predict", None, None, GOOD.replace("12", '"twelve"')),
-        (10, "/predict", None, None, GOOD.replace("12", '" 12 "').replace('"Complain": 0', '"Complain": 0, "Note": "ünïcode"')),
+        (9, "/predict", None, None, GOOD.replace("20", '"twenty"')),
+        (10, "/predict", None, None, GOOD.replace("20", '" 20 "').replace('"Complain": 0', '"Complain": 0, "Note": "ünïcode"')),
         (11, "/predict", None, None, '{"Tenure": 12}'),
         (12, "/predict/batch", None, None, '{"customers": [' + GOOD + '], "customer_ids": null}'),
     ]
@@ -137,7 +138,7 @@ def test_request_validation(spark):
     recs = {(r["request_id"], r["position"]): r for r in explode_records(parse_bodies(requests(spark, rows))).collect()}
     assert recs[(8, 0)]["record_errors"] == ["null_record"]
     assert recs[(9, 0)]["record_errors"] == ["type:Tenure"]
-    assert recs[(10, 0)]["Tenure"] == 12.0
+    assert recs[(10, 0)]["Tenure"] == 20.0
     assert "missing:Complain" in recs[(11, 0)]["record_errors"]
     assert recs[(1, 0)]["customer_id"] == 5
     assert recs[(5, 1)]["customer_id"] is None
@@ -160,3 +161,28 @@ def test_request_scoring_and_summary(spark):
     summary = {r["request_id"]: r for r in batch_summary(checked, scored).collect()}
     assert summary[1]["total_customers"] == 1 and summary[1]["avg_probability"] == pytest.approx(0.5)
     assert (summary[2]["total_customers"], summary[2]["churn_rate"], summary[2]["avg_probability"]) == (0, 0.0, 0.0)
+
+
+def test_bodies_with_trailing_text_or_repeated_keys(spark):
+    rows = [
+        (1, "/predict", 5, None, GOOD + " junk"),
+        (2, "/predict", 5, None, GOOD + "}"),
+        (3, "/predict", 5, None, GOOD + " " + GOOD),
+        (4, "/predict", 5, None, GOOD + ", " + GOOD),
+        (5, "/predict", 5, None, GOOD + "], [" + GOOD),
+        (6, "/predict", 5, None, GOOD.replace('"Tenure": 20', '"Tenure": 1, "Tenure": 7')),
+        (7, "/predict", 5, None, " " + GOOD + "\n"),
+    ]
+    parsed = parse_bodies(requests(spark, rows))
+    good = {r["request_id"]: r["records"][0]["Tenure"] for r in parsed.where("parsed_ok").collect()}
+    assert good == {6: 7.0, 7: 20.0}
+
+
+def test_delivered_fields_keep_nan(spark):
+    from riskframe.plans.churn_jobs import with_delivered_fields
+
+    model = LinearModel("t", "m", "LogisticRegression", 0.0, ("Tenure",), (Term(0, "Tenure", 0.0, 0.0, 1.0, 0.0),))
+    values = [float(v) for v in RECORDS["steady"]]
+    values[FIELDS.index("CouponUsed")] = float("nan")
+    row = with_delivered_fields(frame(spark, [(1, 7, *values, None, None, None, None)]), model).first()
+    assert row["CouponUsed"] != row["CouponUsed"] and row["OrderCount"] == 30.0
