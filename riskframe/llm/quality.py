@@ -73,7 +73,7 @@ def weight(text_col: str) -> Column:
 
 def logistic(y: np.ndarray, *inputs: np.ndarray) -> list[float]:
     """A slope for each input and the intercept, by Newton steps; a small penalty keeps separable data finite."""
-    scales = np.array([*(float(np.std(x)) or 1.0 for x in inputs), 1.0])
+    scales = np.array([*(float(np.sqrt(np.mean(np.square(x)))) or 1.0 for x in inputs), 1.0])
     design, weights = np.column_stack([*inputs, np.ones(len(y))]) / scales, np.zeros(len(scales))
     penalty = np.diag([*[0.01] * len(inputs), 1e-6])
     for _ in range(50):

@@ -28,10 +28,10 @@ from riskframe.llm.quality import logistic
 DECAY = 0.6
 WIDEST = 7
 LONGEST_WORD = 24
-LANDMARKS = 768
+LANDMARKS = 512
 #: Weight of all clean words against all toxic ones, as one false word spoils a long clean text; penalty on the plane.
 CLEAN_COST, RIDGE = 10.0, 1e-5
-SAMPLE_WORDS = 12_000
+SAMPLE_WORDS = 5_000
 TOXIC_WORDS = 2_000
 SAMPLE_DOCS = 3_000
 KNOWN_WORDS = 1_000_000
