@@ -181,3 +181,43 @@ def latest_score_per_customer(spark: SparkSession, source_dir: str) -> DataFrame
     updates = latest_per_customer(scored_valid(spark, source_dir, model))
     table = customer_table_dir(spark, source_dir)
     return write_and_read(merge_latest(read_current(spark, table), updates), table)
+
+
+def compare_scores(scores: DataFrame, versions: list[str], threshold: float = 0.5) -> DataFrame:
+    """Agreement of each two model versions over rows that hold every version's probability.
+
+    ``scores`` has the array ``scores`` of (``model_version``, ``churn_probability``). Each pair of versions
+    gets a row, also without records: then ``n`` is 0 and the rest null.
+    """
+    ordered = sorted(versions)
+    names = [(a, b) for i, a in enumerate(ordered) for b in ordered[i + 1 :]]
+    pairs = scores.sparkSession.createDataFrame(names, "version_a string, version_b string")
+    second = scores.select("scores", F.explode("scores").alias("a")).select("a", F.explode("scores").alias("b"))
+    both = second.where(F.col("a.model_version") < F.col("b.model_version"))
+    a, b = F.col("a.churn_probability"), F.col("b.churn_probability")
+    share = lambda condition: F.avg(condition.cast("double"))
+    stats = both.groupBy(F.col("a.model_version").alias("version_a"), F.col("b.model_version").alias("version_b")).agg(
+        F.count(F.lit(1)).alias("n"),
+        share((a > threshold) == (b > threshold)).alias("agreement_rate"),
+        share(a > threshold).alias("churn_rate_a"),
+        share(b > threshold).alias("churn_rate_b"),
+        F.avg(F.abs(a - b)).alias("mean_abs_difference"),
+    )
+    return pairs.join(stats, ["version_a", "version_b"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
+
+
+def churn_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write each valid record's probability under every churn model version, then compare the versions."""
+    cards = read_table(spark, source_dir, "model_cards").where(F.col("task") == "churn")
+    versions = [r[0] for r in cards.select("model_version").distinct().collect()]
+    rows = C.distinct_records(prepared(spark, source_dir)).where(F.size("errors") == 0)
+    scores = []
+    for version in versions:
+        model = read_model(spark, source_dir, version)
+        values = C.aligned_values({c: F.col(c) for c in (*CHURN_FIELDS, *CHURN_DERIVED)}, model.feature_names)
+        probability = C.sigmoid(C.linear_logit(model, dict(zip(model.feature_names, values, strict=True))))
+        scores.append(F.struct(F.lit(version).alias("model_version"), probability.alias("churn_probability")))
+    if not scores:
+        return compare_scores(rows.select(F.expr("array(struct('' as model_version, 0D as churn_probability))").alias("scores")), [])
+    table = job_root(spark, source_dir, "churn", "scores_by_version")
+    return compare_scores(write_and_read(rows.select("record_id", F.array(*scores).alias("scores")), table), versions)

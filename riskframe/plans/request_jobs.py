@@ -122,3 +122,30 @@ def validation_error_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("endpoint", "error")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def customer_totals(scored: DataFrame) -> DataFrame:
+    """Per customer, over error-free scored records: records, requests, churn rate and mean probability.
+
+    Requests are first totalled per customer and request, so a customer with very many records is spread out.
+    """
+    per_request = (
+        scored.where(F.col("error").isNull())
+        .groupBy("customer_id", "request_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.col("prediction").cast("long")).alias("churning"),
+            F.sum("churn_probability").alias("probability"),
+        )
+    )
+    return per_request.groupBy("customer_id").agg(
+        F.sum("n").alias("n"),
+        F.count(F.lit(1)).alias("n_requests"),
+        (F.sum("churning") / F.sum("n")).alias("churn_rate"),
+        (F.sum("probability") / F.sum("n")).alias("avg_probability"),
+    )
+
+
+def score_requests_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often and how badly each customer came out in the scoring service's requests."""
+    return customer_totals(score_requests(spark, source_dir))
