@@ -28,16 +28,22 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """64-bit hashes of a text's words, in order, after lower-casing A to Z; words end at ASCII white space."""
+def word_places(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``word_hashes`` of a text, with the offsets in its UTF-8 bytes where each word starts and ends."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), dtype=np.uint8)
     if not len(data):
-        return np.empty(0, dtype=np.uint64)
+        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
     edges = np.diff(np.concatenate(([True], _SPACE[data], [True])).astype(np.int8))
     starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data] * _powers("base", len(data)), out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * _powers("inverse", len(data))[starts] + (ends - starts).astype(np.uint64))
+    hashes = scramble((sums[ends] - sums[starts]) * _powers("inverse", len(data))[starts] + (ends - starts).astype(np.uint64))
+    return hashes, starts, ends
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hashes of a text's words, in order, after lower-casing A to Z; words end at ASCII white space."""
+    return word_places(text)[0]
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:

@@ -1,114 +1,206 @@
-"""Removal of passages that repeat across a corpus, by content-defined chunks of lines.
-
-A rolling hash over the hashes of the last lines decides where a chunk ends. Chunk limits thus depend
-on the lines around them only: text inserted above a passage does not shift the limits within it, and
-the passage falls into the same chunks in every document. Chunks of several lines whose hash occurs
-more than once are compared byte for byte; all copies but the first go.
+"""Removal of passages that repeat across a corpus, wherever they begin and end in a line.
+
+A passage is two neighbouring lines with text, or a run of words. To find runs without comparing all
+texts, each text is sampled at anchors: of every ``WINDOW`` neighbouring runs of ``ANCHOR_WORDS`` words,
+the one with the smallest hash. The choice depends on these words only, so every run of
+``ANCHOR_WORDS + WINDOW - 1`` words has the same anchor in every document. Where a row of repeated
+anchors ends, longer and longer spans around the last one are looked up too, up to the true end of the
+passage. Spans are equal if 128-bit BLAKE2 digests of their bytes are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
+import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.hashing import scramble, word_places
 from riskframe.llm.shared import cut, join_counted
 
-WINDOW_LINES = 2
-LINES_PER_LIMIT = 2
-LEAST_LINES = 2
+ANCHOR_WORDS = 26
+WINDOW = 25
+ROWS_AT_ONCE = 20_000
+KEYS = ["doc_id", "_text_key"]
+SPANS = "doc_id long, _text_key long, start int, end int, anchor boolean, digest binary"
 
 
 def line_chunks(text: str | None) -> list[tuple[int, int]]:
-    """Start and end offsets of a text's chunks; together they cover it, line ends included."""
-    chunks, recent, start, at, lines = [], [0] * WINDOW_LINES, 0, 0, 0
-    for line in (text or "").splitlines(keepends=True) if text else []:
+    """Start and end offsets of a text's lines, each with the blank lines after it; together they cover the text."""
+    starts, at = [], 0
+    for line in (text or "").splitlines(keepends=True):
+        if not at or line.strip():
+            starts.append(at)
         at += len(line)
-        lines += 1
-        recent = [*recent[1:], xxhash.xxh64_intdigest(line.strip().encode("utf-8", "surrogatepass"))]
-        rolling = 0
-        for value in recent:
-            rolling = (rolling * 0x100000001B3 + value) % 2**64
-        if lines >= LEAST_LINES and (rolling >> 20) % LINES_PER_LIMIT == 0:
-            chunks.append((start, at))
-            start, lines = at, 0
-    if at > start:
-        chunks.append((start, at))
-    return chunks
+    return list(zip(starts, [*starts[1:], at], strict=True)) if starts else []
+
+
+def _line_pairs(text: str) -> Iterator[tuple[int, int]]:
+    chunks = [(a, b) for a, b in line_chunks(text) if text[a:b].strip()]
+    for (start, _), (last, end) in zip(chunks, chunks[1:], strict=False):
+        yield start, last + len(text[last:end].rstrip("\r\n"))
+
+
+def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """The smallest or largest of each ``width`` neighbouring values."""
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        values = pick(values[:-step], values[step:])
+        size += step
+    return values
+
+
+def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of a text's words, and the offsets in characters where each starts and ends."""
+    hashes, starts, ends = word_places(text)
+    if not text.isascii():
+        data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
+        characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+        starts, ends = characters[starts], characters[ends]
+    return hashes, starts, ends
+
+
+def word_anchors(text: str) -> list[tuple[int, int]]:
+    """Start and end offsets of the text's anchors; a text with too few words for a window has none."""
+    hashes, starts, ends = _words(text)
+    count = len(hashes) - ANCHOR_WORDS + 1
+    if count < WINDOW:
+        return []
+    runs = np.zeros(count, dtype=np.uint64)
+    for offset in range(ANCHOR_WORDS):
+        runs = runs * np.uint64(0x100000001B3) + hashes[offset : offset + count]
+    runs = scramble(runs)
+    around = np.zeros(WINDOW - 1, dtype=np.uint64)
+    least = np.concatenate((around, _slide(runs, WINDOW, np.minimum), around))
+    chosen = np.flatnonzero(_slide(least, WINDOW, np.maximum) == runs)
+    return list(zip(starts[chosen].tolist(), ends[chosen + ANCHOR_WORDS - 1].tolist(), strict=True))
+
+
+def _digest(part: str) -> bytes:
+    return blake2b(part.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+
+
+def _first_spans(text: str, _: list | None) -> Iterator[tuple[int, int, bool]]:
+    for start, end in word_anchors(text):
+        yield start, end, True
+    for start, end in _line_pairs(text):
+        yield start, end, False
+
+
+def _longer_spans(text: str, anchors: list) -> Iterator[tuple[int, int, bool]]:
+    """Spans that reach up to ``WINDOW`` words further than an anchor, to the left or to the right."""
+    _, starts, ends = _words(text)
+    for span in anchors:
+        start, end = span["start"], span["end"]
+        if span["left"]:
+            before = int(np.searchsorted(starts, start))
+            for further in starts[max(0, before - WINDOW) : before].tolist():
+                yield further, end, True
+        if span["right"]:
+            after = int(np.searchsorted(ends, end, side="right"))
+            for further in ends[after : after + WINDOW].tolist():
+                yield start, further, True
+
+
+def _digests(texts: DataFrame, spans_of: Callable[[str, list | None], Iterator[tuple[int, int, bool]]]) -> DataFrame:
+    """One row per span of each text; ``texts`` has the keys, ``text`` and, as fourth column, what to pass on."""
+
+    def frame(found: list[tuple]) -> pd.DataFrame:
+        columns = ["doc_id", "_text_key", "start", "end", "anchor", "digest"]
+        return pd.DataFrame(found, columns=columns).astype({"doc_id": "Int64"})
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = []
+        for batch in batches:
+            for doc_id, key, text, given in batch.itertuples(index=False):
+                for start, end, anchor in spans_of(text, given) if text else ():
+                    found.append((doc_id, key, start, end, anchor, _digest(text[start:end])))
+                    if len(found) == ROWS_AT_ONCE:
+                        yield frame(found)
+                        found = []
+        yield frame(found)
 
+    return texts.mapInPandas(rows, SPANS)
 
-def _several_lines(chunk: str) -> bool:
-    return sum(1 for line in chunk.splitlines() if line.strip()) >= LEAST_LINES
 
+def _repeated(spans: DataFrame) -> DataFrame:
+    """Spans whose digest occurs at several places; ``later`` is false for the first of them."""
+    place = F.xxhash64(*KEYS, "start")
+    many = spans.groupBy("digest").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low <> high")
+    copies = cut(spans.join(many.select("digest"), "digest"))
+    here = F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEYS, "start")
+    firsts = copies.groupBy("digest").agg(F.min(here).alias("first"))
+    return cut(copies.join(firsts, "digest").withColumn("later", ~here.eqNullSafe(F.col("first"))).drop("first"))
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_text_key", F.xxhash64("text"))
+
+def _row_ends(anchors: DataFrame) -> DataFrame:
+    """Digests of the later anchors at which a row of overlapping ones begins (``left``) or ends (``right``)."""
+
+    def ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for spans in batch["spans"]:
+                spans = sorted({(s["start"], s["end"], bytes(s["digest"])) for s in spans})
+                for i, (start, end, digest) in enumerate(spans):
+                    left = i == 0 or spans[i - 1][1] < start
+                    right = i == len(spans) - 1 or spans[i + 1][0] > end
+                    if left or right:
+                        found.append((digest, left, right))
+            yield pd.DataFrame(found, columns=["digest", "left", "right"])
+
+    spans = anchors.groupBy(*KEYS).agg(F.collect_list(F.struct("start", "end", "digest")).alias("spans")).select("spans")
+    found = spans.mapInPandas(ends, "digest binary, left boolean, right boolean")
+    return found.groupBy("digest").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+
+
+def cut_out(text: str, spans: list) -> tuple[str, int]:
+    """The text without the spans, and the number of separate passages removed; white space around one is not doubled."""
+    merged: list[list[int]] = []
+    for start, end in sorted((s["start"], s["end"]) for s in spans):
+        if merged and not text[merged[-1][1] : start].strip():
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    parts, at = [], 0
+    for start, end in merged:
+        before, after = text[at:start], text[end : end + 2]
+        if after[:1] in ("\r", "\n") and before[-1:] in (" ", "\t"):
+            before = before[:-1]
+        elif after[:1].isspace() and (not start or text[start - 1].isspace()):
+            end += 2 if after == "\r\n" else 1
+        parts.append(before)
+        at = end
+    return "".join([*parts, text[at:]]), len(merged)
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Cut repeated chunks of lines out of ``text``; add ``removed_chunks``, their number in each row.
+    """Cut repeated passages out of ``text``; add ``removed_chunks``, their number in each row.
 
-    The copy in the smallest ``doc_id``, and there the first, stays. Trailing white space counts in the
-    comparison. Chunks with fewer than two lines that hold text always stay. Null texts stay null. Rows
-    equal in id and text count as one document. All columns are kept, except that one named
-    ``removed_chunks`` is replaced; an empty table stays empty.
+    Of each two neighbouring lines with text, and of each run of 50 words or more, the copy in the smallest
+    ``doc_id``, and there the first, stays. Runs of 26 to 49 words go if they hold an anchor; shorter ones
+    within a line stay. Letter case and white space count in the comparison; words end at ASCII white
+    space. Null texts stay null. Rows equal in id and text count as one document. All columns are kept,
+    except that one named ``removed_chunks`` is replaced; an empty table stays empty.
     """
 
-    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, key, text in batch.itertuples(index=False):
-                for start, end in line_chunks(text):
-                    if _several_lines(chunk := text[start:end]):
-                        value = xxhash.xxh64_intdigest(chunk.rstrip("\r\n").encode("utf-8", "surrogatepass"))
-                        rows.append((doc_id, key, start, end, value - 2**63))
-            yield pd.DataFrame(rows, columns=["doc_id", "_text_key", "start", "end", "chunk"])
-
-    def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame(
-                [
-                    (doc_id, key, span["start"], span["end"], text[span["start"] : span["end"]].rstrip("\r\n"))
-                    for doc_id, key, text, spans in batch.itertuples(index=False)
-                    for span in spans
-                ],
-                columns=["doc_id", "_text_key", "start", "end", "chunk"],
-            )
-
-    @F.pandas_udf("string")
-    def without(text: pd.Series, spans: pd.Series) -> pd.Series:
-        def cut_out(whole: str | None, removed: list | None) -> str | None:
-            if whole is None or removed is None:
-                return whole
-            parts, at = [], 0
-            for span in sorted(removed, key=lambda s: s["start"]):
-                parts.append(whole[at : span["start"]])
-                at = span["end"]
-            return "".join([*parts, whole[at:]])
-
-        return pd.Series([cut_out(t, s) for t, s in zip(text, spans, strict=True)], dtype="object")
-
-    keys = ["doc_id", "_text_key"]
-    docs = _keyed(docs.drop("removed_chunks"))
-    slim = docs.select("doc_id", "_text_key", "text")
-    place = "doc_id long, _text_key long, start int, end int"
-    found = cut(slim.mapInPandas(hashes, f"{place}, chunk long").distinct())
-    again = cut(found.groupBy("chunk").agg(F.count(F.lit(1)).alias("many")).filter("many > 1").drop("many"))
-    spans = F.collect_list(F.struct("start", "end")).alias("spans")
-    suspects = cut(found.join(again, "chunk").groupBy(*keys).agg(spans))
-    copies = join_counted(slim.dropDuplicates(keys), suspects, keys).select("doc_id", "_text_key", "text", "spans")
-    copies = cut(copies.mapInPandas(texts, f"{place}, chunk string"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_text_key", "start")).alias("first")
-    firsts = cut(copies.groupBy("chunk").agg(first, F.count(F.lit(1)).alias("many")).filter("many > 1"))
-    here = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_text_key", "start")
-    removed = copies.join(firsts, "chunk").filter(~here.eqNullSafe(F.col("first"))).groupBy(*keys).agg(spans)
-    joined = join_counted(docs, cut(removed.withColumnRenamed("spans", "_spans")), keys, "left")
-    return (
-        joined.withColumn("text", without("text", "_spans"))
-        .withColumn("removed_chunks", F.coalesce(F.size("_spans"), F.lit(0)))
-        .withColumn("removed_chunks", F.greatest("removed_chunks", F.lit(0)))
-        .drop("_spans", "_text_key")
-    )
+    @F.pandas_udf("text string, removed int")
+    def without(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = [(t, 0) if t is None or s is None else cut_out(t, s) for t, s in zip(text, spans, strict=True)]
+        return pd.DataFrame(rows, columns=["text", "removed"])
+
+    docs = docs.drop("removed_chunks").withColumn("_text_key", F.xxhash64("text"))
+    slim = docs.select(*KEYS, "text")
+    repeated = _repeated(cut(_digests(slim.withColumn("given", F.lit(None).cast("int")), _first_spans)))
+    ends = cut(_row_ends(repeated.filter("later and anchor")))
+    at_ends = repeated.filter("anchor").join(ends, "digest").groupBy(*KEYS)
+    at_ends = cut(at_ends.agg(F.collect_set(F.struct("start", "end", "left", "right")).alias("given")))
+    longer = _repeated(cut(_digests(join_counted(slim, at_ends, KEYS).select(*KEYS, "text", "given"), _longer_spans)))
+    removed = repeated.unionByName(longer).filter("later").groupBy(*KEYS)
+    removed = cut(removed.agg(F.collect_set(F.struct("start", "end")).alias("_spans")))
+    joined = join_counted(docs, removed, KEYS, "left").withColumn("_cut", without("text", "_spans"))
+    joined = joined.withColumn("text", F.col("_cut.text")).withColumn("removed_chunks", F.col("_cut.removed"))
+    return joined.drop("_cut", "_spans", "_text_key")

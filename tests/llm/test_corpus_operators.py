@@ -124,13 +124,32 @@ def test_repeated_passages_go(spark):
     whole = dict(texts)
     assert all(rows[i]["text"] == whole[i] for i in (0, 10, 11, 12, 13, 14))
     for i in (1, 2, 3):
-        kept = sum(line in rows[i]["text"] for line in shared)  # chunks at the passage's ends also hold other lines
-        assert kept <= 8 and rows[i]["removed_chunks"] > 0
+        assert not any(line in rows[i]["text"] for line in shared) and rows[i]["removed_chunks"] == 1
         assert all(line in rows[i]["text"] for line in lines[8 * i : 8 * i + 8])
     assert remove_repeated_lines(table(spark, [])).count() == 0
     assert "".join(passage[a:b] for a, b in line_chunks(passage)) == passage
 
 
+def test_passages_go_to_their_true_ends(spark):
+    passage, quote = prose(70, 801).split(), "zürich " + prose(59, 802)
+    quoted = " ".join(passage[:30])  # an earlier document holds only a part of the passage
+    own = [[prose(40, 810 + i), "Own" + str(i), prose(40, 830 + i)] for i in range(8)]
+    texts = {0: f"{own[0][0]} {own[0][1]} {quoted} {own[0][1]} {own[0][2]}"}
+    for i in (1, 2, 3):
+        texts[i] = f"é {own[i][0]} {own[i][1]} {' '.join(passage)} {own[i][1]} {own[i][2]}"
+    for i in (4, 5):
+        texts[i] = f"{own[i][0]} {own[i][1]}\n{quote}\n{own[i][1]} {own[i][2]}"
+    texts[6] = f"{own[6][0]}\nshort one\nshort two\n{own[6][2]}"
+    texts[7] = f"{own[7][0]}\nshort one\nshort two\n{own[7][2]}"
+    rows = {r["doc_id"]: r["text"] for r in remove_repeated_lines(table(spark, list(texts.items()))).collect()}
+    assert all(rows[i] == texts[i] for i in (0, 4, 6))
+    assert " ".join(passage[30:]) in rows[1]
+    for i in (2, 3):
+        assert rows[i] == f"é {own[i][0]} {own[i][1]} {own[i][1]} {own[i][2]}"
+    assert rows[5] == f"{own[5][0]} {own[5][1]}\n{own[5][1]} {own[5][2]}"
+    assert rows[7] == f"{own[7][0]}\n{own[7][2]}"
+
+
 def test_quality_separates_held_out_text(spark):
     good = [(i, prose(80, i), 1) for i in range(300)]
     bad = [(1000 + i, " ".join(w + "%%$$"[i % 2 :] for w in prose(80, 2000 + i).split()), 0) for i in range(150)]
