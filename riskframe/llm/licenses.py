@@ -54,7 +54,20 @@ SOFTWARE.""",
 }
 #: Pairs of equivalent spellings: the first becomes the second.
 SPELLINGS = {"licence": "license", "noncommercial": "non commercial", "favour": "favor", "organisation": "organization", "&": " and "}
-COPYRIGHT_LINE = r"(?im)^[^\pL\n]*(?:copyright|\(c\)|©|all rights reserved)[^\n]*$"
+#: Lines that state a copyright: with a sign, a year or a holder's name. Sentences of a licence can be wrapped so
+#: that a line begins with "copyright notice" or "(c) You must"; those stay.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\pL\n]*(?:"
+    r"(?i:copyright)[ \t]*(?:(?i:\(c\))|©|[\[<{]?(?:\d{4}|(?i:yyyy|year)\b))"
+    r"|Copyright[ \t]+(?:by[ \t]+)?(?!(?:Notice|Holder|Owner|Licen[sc]e|Law|Act|Statement|And|Or)s?\b)\p{Lu}"
+    r"|(?i:\(c\))[ \t]*\d{4}|©|(?i:all rights reserved)[ \t.]*\r?$"
+    r")[^\n]*$"
+)
+#: What a licence file can have as its title, besides the names above.
+TITLES = {
+    "MIT": ["MIT License (MIT)", "MIT License (Expat)", "Expat License", "MIT"],
+    "ISC": ["ISC License (ISC)", "ISC License (ISCL)", "Internet Systems Consortium License", "ISC"],
+}
 
 
 def canonical(text: Column) -> Column:
@@ -70,7 +83,7 @@ def _digest(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license_id`` and ``text`` of the built-in licence texts and one-line notices."""
+    """``license_id`` and ``text`` of the built-in licence texts, with and without a title, and one-line notices."""
     notices = [
         (license_id, f"{opening} {article}{name}")
         for license_id, names in NAMES.items()
@@ -78,7 +91,13 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         for opening in OPENINGS
         for article in ("", "the ")
     ]
-    return spark.createDataFrame([*TEXTS.items(), *notices], "license_id string, text string")
+    texts = [
+        (license_id, f"{title}\n{text}")
+        for license_id, text in TEXTS.items()
+        for name in ("", *NAMES[license_id], *TITLES.get(license_id, []))
+        for title in ((name, f"The {name}") if name else ("",))
+    ]
+    return spark.createDataFrame([*texts, *notices], "license_id string, text string")
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -206,6 +206,21 @@ def test_licences(spark):
     assert found == {(1, "MIT", True), (2, "MIT", False)}
 
 
+def test_licence_files_with_titles_and_any_wrapping(spark):
+    """The holders named here are made up."""
+    isc = TEXTS["ISC"].replace("\n", " ").replace("above copyright notice", "above\ncopyright notice")
+    mit = TEXTS["MIT"].replace("\n", " ").replace("OR COPYRIGHT HOLDERS", "OR\nCOPYRIGHT HOLDERS")
+    texts = [
+        (1, "MIT License\n\nCopyright (c) 2020 Nobody\n\n" + mit),
+        (2, "The MIT License (MIT)\r\n\r\nCopyright © 2020 Nobody\r\nAll rights reserved.\r\n\r\n" + mit),
+        (3, "ISC License\n\nCopyright Nobody At All\n\n" + isc),
+        (4, "Copyright 2004-2010 Nobody\n" + isc),
+        (5, "MIT License\n\nA story.\n" + mit),
+    ]
+    found = find_licenses(table(spark, texts), known_licenses(spark)).filter("whole_text").collect()
+    assert {(r["doc_id"], r["license_id"]) for r in found} == {(1, "MIT"), (2, "MIT"), (3, "ISC"), (4, "ISC")}
+
+
 def test_words_encode_as_whole_texts_do():
     from tokenizers import Tokenizer
 
