@@ -7,6 +7,9 @@ documents, or lines of them, that are a known licence as a whole. All steps are
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +35,7 @@ OPENINGS = [
     for subject in ("", "this work is ", "this document is ", "this file is ", "this software is ")
     for verb in ("licensed", "released", "distributed", "available")
 ]
-#: Whole licence texts.
+#: Whole licence texts that are short; ``license_texts`` holds the others, one file per licence.
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -82,6 +85,20 @@ def _digest(text: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(text, r"\s+", " ")), 256)
 
 
+def whole_texts() -> dict[str, str]:
+    """The built-in whole texts by licence."""
+    folder = files(__package__) / "license_texts"
+    stored = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in folder.iterdir() if f.name.endswith(".txt")}
+    return TEXTS | stored
+
+
+def _variants(text: str) -> set[str]:
+    """A text as it stands, without the advice after its terms, and with list marks instead of clause numbers."""
+    end = "END OF TERMS AND CONDITIONS"
+    terms = text.partition(end)[0]
+    return {text, terms, terms + end if end in text else text, re.sub(r"(?m)^\s*\d\. (?=Redistributions|Neither)", "* ", text)}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license_id`` and ``text`` of the built-in licence texts, with and without a title, and one-line notices."""
     notices = [
@@ -91,13 +108,15 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         for opening in OPENINGS
         for article in ("", "the ")
     ]
-    texts = [
-        (license_id, f"{title}\n{text}")
-        for license_id, text in TEXTS.items()
-        for name in ("", *NAMES[license_id], *TITLES.get(license_id, []))
-        for title in ((name, f"The {name}") if name else ("",))
-    ]
-    return spark.createDataFrame([*texts, *notices], "license_id string, text string")
+    texts = []
+    for license_id, text in whole_texts().items():
+        names = [*NAMES[license_id], *TITLES.get(license_id, [])]
+        titles = ["", *names, *[f"The {name}" for name in names]]
+        texts += [(license_id, titles, variant) for variant in _variants(text)]
+    titled = spark.createDataFrame(texts, "license_id string, titles array<string>, text string")
+    titled = titled.select("license_id", F.explode("titles").alias("title"), "text")
+    titled = titled.select("license_id", F.concat_ws("\n", "title", "text").alias("text"))
+    return titled.unionByName(spark.createDataFrame(notices, "license_id string, text string"))
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

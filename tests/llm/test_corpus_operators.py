@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskframe.llm import mixing, packing, token_files, toxicity
 from riskframe.llm.components import components
 from riskframe.llm.exact_dedup import exact_duplicates
-from riskframe.llm.licenses import TEXTS, find_licenses, known_licenses
+from riskframe.llm.licenses import TEXTS, find_licenses, known_licenses, whole_texts
 from riskframe.llm.line_dedup import line_chunks, remove_repeated_lines
 from riskframe.llm.near_dedup import near_duplicates
 from riskframe.llm.quality import fit_quality, score_quality
@@ -221,6 +221,19 @@ def test_licence_files_with_titles_and_any_wrapping(spark):
     assert {(r["doc_id"], r["license_id"]) for r in found} == {(1, "MIT"), (2, "MIT"), (3, "ISC"), (4, "ISC")}
 
 
+def test_long_licence_texts_are_known(spark):
+    """The holder named here is made up."""
+    texts = whole_texts()
+    assert len(texts) == 11
+    docs = [(i, "Copyright (c) 2020 Nobody\n\n" + " \n".join(texts[name].split("\n"))) for i, name in enumerate(sorted(texts))]
+    apache, bsd = texts["Apache-2.0"], texts["BSD-3-Clause"]
+    docs += [(50, apache.partition("END OF TERMS")[0]), (51, re.sub(r"(?m)^\d\.", "  *", "BSD 3-Clause License\n\n" + bsd))]
+    docs += [(52, apache.replace("perpetual", "brief"))]
+    found = find_licenses(table(spark, docs), known_licenses(spark)).filter("whole_text").collect()
+    expected = {**dict(enumerate(sorted(texts))), 50: "Apache-2.0", 51: "BSD-3-Clause"}
+    assert {r["doc_id"]: r["license_id"] for r in found} == expected and len(found) == len(expected)
+
+
 def test_words_encode_as_whole_texts_do():
     from tokenizers import Tokenizer
 
