@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.line_dedup import remove_repeated_lines
-from riskframe.llm.mixing import count_words, mix
+from riskframe.llm.mixing import WORD, count_words, mix
 from riskframe.llm.near_dedup import near_duplicates
 from riskframe.llm.packing import pack, token_pieces
 from riskframe.llm.quality import score_quality
@@ -44,11 +44,15 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: st
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them; one taken in part enters whole if at least half of it is taken."""
-    mixed = mix(count_words(docs, size_col="_words"), SOURCE_WEIGHTS, size_col="_words")
-    times = F.round(F.col("taken") / F.col("_words")).cast("int")
-    copies = mixed.filter("_words > 0").withColumn("_times", times).filter("_times > 0")
-    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    """Documents as often as the mix takes them; the last copy ends where the taken words do."""
+    mixed = mix(count_words(docs, size_col="_words"), SOURCE_WEIGHTS, size_col="_words").filter("_words > 0 and taken > 0")
+    copies = mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("_words")).cast("int"))))
+    words = F.regexp_extract_all("text", F.lit(rf"[ \t\n\x0B\f\r]*{WORD}"), F.lit(0))
+    part = F.array_join(F.slice(words, F.lit(1), F.pmod("taken", "_words").cast("int")), "")
+    copies = copies.withColumn("text", F.when(F.col("_copy") * F.col("_words") <= F.col("taken"), F.col("text")).otherwise(part))
+    if "n_chars" in docs.columns:
+        copies = copies.withColumn("n_chars", F.length("text").cast("long"))
+    return copies.select(*docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

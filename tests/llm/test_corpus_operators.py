@@ -84,6 +84,19 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix(docs.limit(0), (5, 2, 1)).count() == 0
 
 
+def test_mixing_stage_takes_as_many_words_as_the_mix(spark):
+    from corpus_pipeline import mix_by_source
+
+    texts = [(1, prose(1000, 1)), (2, prose(30, 2).replace(" ", " \n", 3)), (3, prose(500, 3))]
+    docs = table(spark, texts, {1: "a", 2: "b", 3: "c"})
+    taken = {r["doc_id"]: r["taken"] for r in mixing.mix(mixing.count_words(docs), (5, 2, 1)).collect()}
+    got = mix_by_source(spark, docs, "").collect()
+    assert any(n % len(dict(texts)[i].split()) for i, n in taken.items())
+    for i, text in texts:
+        parts = [r["text"] for r in got if r["doc_id"] == i]
+        assert sum(len(part.split()) for part in parts) == taken[i] and all(text.startswith(part) for part in parts)
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 90), (7, 7), (None, 3)], "a long, b long")
     found = {r["node"]: r["component"] for r in components(links).collect()}
