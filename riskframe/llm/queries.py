@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm.divergence import source_divergence
 from riskframe.llm.exact_dedup import exact_duplicates
+from riskframe.llm.lexical_search import lexical_search
 from riskframe.llm.licenses import find_licenses, known_licenses
 from riskframe.llm.line_dedup import remove_repeated_lines
 from riskframe.llm.mixing import count_words, mix
@@ -15,6 +17,7 @@ from riskframe.llm.quality import QualityModel, fit_quality, held_out, score_qua
 from riskframe.llm.shared import cut
 from riskframe.llm.token_files import read_token_files, write_token_files
 from riskframe.llm.tokens import ship_tokenizer
+from riskframe.llm.tree_bpe import decode_ids, encode_text, ship_ranks
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
 from riskframe.llm.vector_search import top_k
 from riskframe.sources.tables import read_table
@@ -98,3 +101,22 @@ def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     finite = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < float('infinity'))")
     vectors = read_table(spark, source_dir, "embeddings").select("vec_id", F.when(finite, scaled).alias("vector"))
     return top_k(vectors, "vec_id % 50 = 0", k=5)
+
+
+def encode_and_decode_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token counts of all documents, with digests of their ids and of the bytes decoded from them."""
+    ranks = ship_ranks(spark)
+    encoded = read_table(spark, source_dir, "documents").select("doc_id", encode_text(F.col("text"), ranks).alias("ids"))
+    decoded = encoded.withColumn("decoded", decode_ids(F.col("ids"), ranks))
+    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest, F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def compare_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each language's sources differ in their words, and which words mark each source."""
+    return source_divergence(read_table(spark, source_dir, "documents"))
+
+
+def search_benchmark_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return lexical_search(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
