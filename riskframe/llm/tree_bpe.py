@@ -154,6 +154,7 @@ def decode_ids(ids: Column, ranks: Broadcast) -> Column:
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
         decoder = tree_encoder(ranks.value)
-        return pa.array([None if r is None else decoder.decode(r) for r in (row.as_py() for row in rows)], pa.binary())
+        values = (row.values.to_numpy().tolist() if row.is_valid else None for row in rows)
+        return pa.array([None if ids is None else decoder.decode(ids) for ids in values], pa.binary())
 
     return decode(ids)
