@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import age_band
 from riskframe.operators import metrics as M
+from riskframe.operators.calibration import calibrate, fit_isotonic
 from riskframe.operators.fairness import disparity, group_rates
 from riskframe.operators.ranking import join_on_keys
+from riskframe.session import job_root
+from riskframe.sources.layers import write_and_read
 from riskframe.sources.tables import read_table
 
 MODEL = "model_name"
@@ -112,6 +115,16 @@ def approx_roc_auc_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.approx_roc_auc(holdout_rows(spark, source_dir, "test"), [MODEL], "label", "score")
 
 
+def calibrate_default_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calibrated default probabilities of test applicants, from each model's curve over validation applicants.
+
+    The fitted curves are written as a table, so later scores can be calibrated without the labels."""
+    curve = fit_isotonic(read_table(spark, source_dir, "holdout_scores").where(F.col("split") == "valid"), [MODEL])
+    curve = write_and_read(curve, job_root(spark, source_dir, "reports", "calibration_curves"))
+    test = M.usable_scores(read_table(spark, source_dir, "holdout_scores").where(F.col("split") == "test"))
+    return calibrate(test, curve, [MODEL]).select("applicant_id", MODEL, "score", "calibrated_probability")
+
+
 # Reference SQL (DuckDB dialect) for the exact hold-out metrics, used to test the jobs above.
 ROC_AUC_BY_MODEL_SQL = """
 WITH t AS (SELECT model_name, label, score FROM holdout_scores
