@@ -3,7 +3,7 @@
 Exact percentiles use linear interpolation at position ``p * (n - 1)`` among the sorted non-null
 values (the textbook definition, also SQL's ``percentile_cont``). Spark's built-in ``percentile``
 keeps every distinct value of a group in one aggregation buffer that cannot spill, which does not
-survive billions of distinct values. Here the values are first reduced to (value, count) pairs with
+survive billions of distinct values, so it is used only where a count finds few of them. Beyond that the values are first reduced to (value, count) pairs with
 a partial aggregation, then ranked with bucketed running counts, and only the rows holding the
 wanted ranks are kept: every step is a shuffle or a window over value ranges, none is one task.
 
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.ranking import join_on_keys, running_sums, with_range_bucket
 
+BUFFERED_VALUES = 1_000_000
+
 
 def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """(by..., feature, value) with one row per non-null, non-NaN cell of ``columns``."""
@@ -47,6 +49,12 @@ def exact_percentiles_long(
     by = list(by)
     keys = [*by, "feature"]
     counts = long_values(df, columns, by).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
+    widest = long_values(df, columns, by).groupBy(*keys).agg(F.approx_count_distinct("value").alias("n")).agg(F.max("n")).first()[0]
+    if (widest or 0) <= BUFFERED_VALUES:
+        values = F.percentile("value", [float(p) for p in probs], F.col("cnt")).alias("values")
+        found = counts.groupBy(*keys).agg(values).select(*keys, F.posexplode("values").alias("_at", "value"))
+        asked = F.array(*[F.lit(float(p)) for p in probs])
+        return found.select(*keys, F.get(asked, F.col("_at")).alias("prob"), "value")
     ranked = running_sums(with_range_bucket(counts, "value", buckets), keys, ["value"], ["cnt"])
     totals = counts.groupBy(*keys).agg(F.sum("cnt").alias("n"))
     probs_df = df.sparkSession.createDataFrame([(float(p),) for p in probs], "prob double")

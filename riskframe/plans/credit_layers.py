@@ -44,8 +44,8 @@ from riskframe.presets import (
     FEATURES_COLUMNS,
 )
 from riskframe.session import job_root
-from riskframe.sources.csv_lines import parse_raw_credit
-from riskframe.sources.layers import write_and_read
+from riskframe.sources.csv_lines import parse_raw_credit, profile_files
+from riskframe.sources.layers import latest_version, read_layer, write_and_read
 from riskframe.sources.tables import nan_to_null, read_table
 
 SEED = 42
@@ -102,10 +102,11 @@ def cleaned_layer(raw: DataFrame, seed: int = SEED) -> DataFrame:
     """Filter, backfill ids, flag and impute missing values, then split 70/15/15 per class."""
     stats = fit_medians(raw).first()
     top_id = raw.agg(F.max(CREDIT_ID).alias("m")).first()["m"]
-    rows = backfill_id(filtered(raw), CREDIT_ID, top_id)
+    # The split compares hashes of raw rows, which every pass over the table finds alike.
+    rows = backfill_id(stratified_split(filtered(raw), CREDIT_LABEL, seed), CREDIT_ID, top_id)
     rows = flag_missing(rows, CREDIT_IMPUTED)
     rows = fill_values(rows, {"MonthlyIncome": stats["med_income"], "NumberOfDependents": stats["med_dep"]})
-    return stratified_split(rows, CREDIT_LABEL, seed)
+    return rows.select(*[c for c in rows.columns if c != "split"], "split")
 
 
 def features_layer(cleaned: DataFrame, bounds_row) -> DataFrame:
@@ -117,11 +118,6 @@ def features_layer(cleaned: DataFrame, bounds_row) -> DataFrame:
     return out.select(*FEATURES_COLUMNS)
 
 
-def report_frame(raw: DataFrame, seed: int = SEED) -> DataFrame:
-    """The columns the quality reports read (label, split, flags, age band), without clamping."""
-    return add_age_band(cleaned_layer(raw, seed))
-
-
 # ---- reports ----------------------------------------------------------------------------------
 
 def quality_reports(features: DataFrame) -> dict[str, DataFrame]:
@@ -156,6 +152,12 @@ def load_raw_credit(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw
 
 
+def profile_applicant_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each column of each delivered file really holds, before it is loaded."""
+    found = profile_files(read_table(spark, source_dir, "credit_csv_lines"))
+    return found.select("file_name", "position", "column_name", "type", "n", "n_missing", "n_misfit", "lowest", "highest")
+
+
 def quarantine_bad_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The CSV data lines that do not load, with the reason."""
     _, rejected = parse_raw_credit(read_table(spark, source_dir, "credit_csv_lines"))
@@ -168,6 +170,16 @@ def build_cleaned_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_and_read(cleaned, _root(spark, source_dir, "cleaned", "credit"), partition_by=["split"])
 
 
+def written_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The features layer as last written; it is built first if there is none.
+
+    Run :func:`build_features_layer` again after the source tables have changed."""
+    table = _root(spark, source_dir, "features", "credit")
+    if latest_version(spark, table) is None:
+        return build_features_layer(spark, source_dir)
+    return read_layer(spark, table).select(*FEATURES_COLUMNS)
+
+
 def _write_features(spark: SparkSession, source_dir: str, cleaned: DataFrame) -> DataFrame:
     bounds = write_and_read(fit_clip_bounds(cleaned), _root(spark, source_dir, "features", "clip_bounds"))
     features = features_layer(cleaned, bounds.first())
@@ -216,30 +228,28 @@ def approx_clip_bounds_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def class_balance_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_reports(report_frame(read_raw_credit(spark, source_dir)))["class_balance"]
+    return quality_reports(written_features(spark, source_dir))["class_balance"]
 
 
 def split_size_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_reports(report_frame(read_raw_credit(spark, source_dir)))["split_sizes"]
+    return quality_reports(written_features(spark, source_dir))["split_sizes"]
 
 
 def class_by_split_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_reports(report_frame(read_raw_credit(spark, source_dir)))["class_by_split"]
+    return quality_reports(written_features(spark, source_dir))["class_by_split"]
 
 
 def missing_rate_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_reports(report_frame(read_raw_credit(spark, source_dir)))["missing_rates"]
+    return quality_reports(written_features(spark, source_dir))["missing_rates"]
 
 
 def age_group_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_reports(report_frame(read_raw_credit(spark, source_dir)))["age_groups"]
+    return quality_reports(written_features(spark, source_dir))["age_groups"]
 
 
 def preview_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five rows of the features layer with the smallest id."""
-    cleaned = cleaned_layer(read_raw_credit(spark, source_dir))
-    bounds = fit_clip_bounds(cleaned).first()
-    return preview(features_layer(cleaned, bounds), CREDIT_ID, 5)
+    return preview(written_features(spark, source_dir), CREDIT_ID, 5)
 
 
 # Reference SQL (DuckDB dialect) for the reports, used to test the jobs above. The split only

@@ -20,6 +20,7 @@ from riskframe.presets import CREDIT_LABEL, CREDIT_RAW_SCHEMA
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 MISSING_TEXT = ("", "NA")
+BROKEN = "_broken_line"
 
 
 def _fields(line: Column) -> Column:
@@ -96,22 +97,89 @@ def parse_raw_credit(
     return typed, rejected
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read applicant CSV files with their header, inferring types; NA and empty cells are NULL.
+def column_types(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What each column really holds, merged from the type of each of its cells.
 
-    The unnamed leading index column (a blank header name, which Spark calls ``_c0``) and any
-    column named ``unnamed...`` are dropped.
+    ``cells`` has one row per cell, with its trimmed text in ``cell`` and the columns named in ``by``.
+    Returns ``by`` with ``type``, ``n``, ``n_missing``, ``n_misfit``, ``lowest`` and ``highest``. A column
+    is ``string`` if fewer than half of its present cells are numbers, ``long`` if all numbers are whole
+    and fit 64 bits, else ``double``; its type is null if all cells are missing. Misfits are the
+    present cells of a numeric column that are no numbers.
     """
-    df = (
-        spark.read.option("header", "true")
-        .option("inferSchema", "true")
-        .option("nullValue", "NA")
-        .option("emptyValue", None)
-        .option("ignoreLeadingWhiteSpace", "true")
-        .option("ignoreTrailingWhiteSpace", "true")
-        .csv(path)
+    cell = F.col("cell")
+    missing = cell.isNull() | cell.isin(*MISSING_TEXT)
+    number = ~missing & cell.rlike(DECIMAL_TEXT)
+    value = F.when(number, cell.try_cast("double"))
+    whole = number & cell.rlike(INTEGER_TEXT) & cell.try_cast("bigint").isNotNull()
+    counted = cells.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(missing).alias("n_missing"),
+        F.count_if(number).alias("_numbers"),
+        F.count_if(whole).alias("_whole"),
+        F.min(value).alias("_lowest"),
+        F.max(value).alias("_highest"),
     )
-    return drop_unnamed(df)
+    present = F.col("n") - F.col("n_missing")
+    kind = (
+        F.when(present == 0, F.lit(None))
+        .when(F.col("_numbers") * 2 < present, F.lit("string"))
+        .when(F.col("_whole") == F.col("_numbers"), F.lit("long"))
+        .otherwise(F.lit("double"))
+    )
+    numeric = F.col("type").isin("long", "double")
+    return counted.withColumn("type", kind).select(
+        *by,
+        "type",
+        "n",
+        "n_missing",
+        F.when(numeric, present - F.col("_numbers")).otherwise(0).alias("n_misfit"),
+        F.when(numeric, F.col("_lowest")).alias("lowest"),
+        F.when(numeric, F.col("_highest")).alias("highest"),
+    )
+
+
+def profile_files(lines: DataFrame, schema: Sequence[tuple[str, str]] = CREDIT_RAW_SCHEMA, label: str = CREDIT_LABEL) -> DataFrame:
+    """:func:`column_types` per file and field position, over data lines with all fields; the index field is left out."""
+    data = classify_lines(lines, schema, label).where((F.col("_kind") == "data") & (F.size("_fields") == len(schema)))
+    cells = data.select("file_name", F.posexplode("_fields").alias("position", "cell")).where("position > 0").withColumn("cell", F.trim("cell"))
+    names = F.get(F.array(*[F.lit(name) for name, _ in schema]), F.col("position"))
+    return column_types(cells, ["file_name", "position"]).withColumn("column_name", names)
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """CSV files with a header as typed rows, and the lines that were set aside.
+
+    Types follow from :func:`column_types` over all lines that have the header's number of fields, so a
+    few broken lines do not turn a numeric column into text. Lines with another number of fields, or
+    with text in a numeric column, are set aside in ``line``. Repeated headers are skipped; NA and empty
+    cells are null. An unnamed leading index column and columns named ``unnamed...`` are dropped. A column
+    without any value stays text.
+    """
+    options = {"header": "true", "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+    names = spark.read.options(**options).csv(path).columns
+    schema = ", ".join(f"`{name}` string" for name in [*names, BROKEN])
+    # With pruned columns the parser would not notice lines of another length.
+    whole = {"columnNameOfCorruptRecord": BROKEN, "columnPruning": "false"}
+    rows = spark.read.options(**options, **whole).schema(schema).csv(path)
+    kept = drop_unnamed(rows.drop(BROKEN)).columns
+    header = F.lit(True)
+    for name in kept:
+        header = header & F.col(f"`{name}`").eqNullSafe(F.lit(name))
+    rows = rows.where(~header)
+
+    cells = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.trim(F.col(f"`{n}`")).alias("cell")) for n in kept]))
+    whole_lines = rows.where(F.col(BROKEN).isNull())
+    types = {r["name"]: r["type"] for r in column_types(whole_lines.select(cells.alias("c")).select("c.*"), ["name"]).collect()}
+    misfit, typed = F.col(BROKEN).isNotNull(), []
+    for name in kept:
+        cell = F.trim(F.col(f"`{name}`"))
+        present = F.when(~cell.isin(*MISSING_TEXT), cell)
+        if types.get(name) in ("long", "double"):
+            misfit = misfit | F.coalesce(~present.rlike(DECIMAL_TEXT), F.lit(False))
+            present = present.try_cast("bigint" if types[name] == "long" else "double")
+        typed.append(present.alias(name))
+    line = F.coalesce(F.col(BROKEN), F.concat_ws(",", *[F.coalesce(F.col(f"`{n}`"), F.lit("")) for n in names])).alias("line")
+    return rows.where(~misfit).select(*typed), rows.where(misfit).select(line)
 
 
 def drop_unnamed(df: DataFrame) -> DataFrame:

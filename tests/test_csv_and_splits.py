@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.operators import quantiles
 from riskframe.operators.quantiles import exact_percentiles_long
 from riskframe.operators.split import largest_remainder_quotas, stratified_holdout, stratified_split, stratified_three_way
-from riskframe.sources.csv_lines import parse_raw_credit
+from riskframe.sources.csv_lines import parse_raw_credit, profile_files, read_csv_inferred
 
 HEADER = ",SeriousDlqin2yrs,RevolvingUtilizationOfUnsecuredLines,age,NumberOfTime30-59DaysPastDueNotWorse,DebtRatio,MonthlyIncome,NumberOfOpenCreditLinesAndLoans,NumberOfTimes90DaysLate,NumberRealEstateLoansOrLines,NumberOfTime60-89DaysPastDueNotWorse,NumberOfDependents"
 LINES = [
@@ -88,7 +89,26 @@ def test_holdout_and_three_way(spark):
         assert c3[(k, "valid")] == held[k] - test[k]
 
 
-def test_exact_percentiles_match_numpy(spark):
+def test_cuts_among_copies_of_one_row_keep_sizes_exact(spark):
+    rows = [(0, 7.0)] * 60 + [(0, float(i)) for i in range(40)] + [(None, 1.0)] * 9 + [(1, 2.0)]
+    df = spark.createDataFrame(rows, "label int, x double")
+    out = stratified_split(df, "label", 1)
+    assert out.columns == ["label", "x", "split"] and out.drop("split").exceptAll(df).count() == 0
+    counts = {(r["label"], r["split"]): r["count"] for r in out.groupBy("label", "split").count().collect()}
+    assert counts == {
+        (0, "train"): 70, (0, "valid"): 15, (0, "test"): 15, (None, "train"): 6, (None, "valid"): 1, (None, "test"): 2, (1, "test"): 1,
+    }
+    assert stratified_split(df.limit(0), "label", 1).count() == 0
+
+
+def test_splits_do_not_shuffle_rows(spark):
+    plan = stratified_holdout(make_rows(spark, dup=0), "label", 0.2)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize("buffered", [0, 1_000_000])
+def test_exact_percentiles_match_numpy(spark, monkeypatch, buffered):
+    monkeypatch.setattr(quantiles, "BUFFERED_VALUES", buffered)
     rnd = random.Random(3)
     data = [(g, float(rnd.choice([rnd.random() * 100, 5.0, 7.0]))) for g in ("a", "b") for _ in range(501)]
     data += [("a", None), ("b", float("nan"))]
@@ -98,3 +118,39 @@ def test_exact_percentiles_match_numpy(spark):
         vals = np.array([v for gg, v in data if gg == g and v is not None and v == v])
         for p in (0.005, 0.5, 0.95, 0.995):
             assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
+
+
+CSV_LINES = [
+    ",age,ratio,note,NA_only",
+    "1, 30,0.5,fine,NA",
+    "2,NA,1e3,,",
+    ",age,ratio,note,NA_only",
+    "3,41",
+    "4,50,2.5,7,NA,extra",
+    "5,n/a,0.25,x,NA",
+    "6,60,,12,",
+]
+
+
+def test_types_are_inferred_past_broken_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join(CSV_LINES))
+    (tmp_path / "b.csv").write_text("\r\n".join([CSV_LINES[0], "7,22,3,y,NA"]) + "\r\n")
+    rows, broken = read_csv_inferred(spark, str(tmp_path))
+    assert rows.schema.simpleString() == "struct<age:bigint,ratio:double,note:string,NA_only:string>"
+    assert sorted(rows.collect(), key=str) == [
+        (22, 3.0, "y", None), (30, 0.5, "fine", None), (60, None, "12", None), (None, 1000.0, None, None),
+    ]
+    assert sorted(r["line"] for r in broken.collect()) == ["3,41", "4,50,2.5,7,NA,extra", "5,n/a,0.25,x,NA"]
+
+
+def test_file_profiles(spark):
+    schema = (("id", "bigint"), ("label", "int"), ("income", "double"), ("word", "double"), ("none", "int"))
+    lines = [",label,income,word,none", "1,1,10.5,a,NA", "2, 0,NA,b,", "3,x,7,3,", "4,9,1,2", "", "5,1,2e1,c,NA\r"]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines, 1)], "file_name string, line_no long, line string")
+    got = {r["column_name"]: (r["type"], r["n"], r["n_missing"], r["n_misfit"], r["lowest"], r["highest"]) for r in profile_files(df, schema, "label").collect()}
+    assert got == {
+        "label": ("long", 4, 0, 1, 0.0, 1.0),
+        "income": ("double", 4, 1, 0, 7.0, 20.0),
+        "word": ("string", 4, 0, 0, None, None),
+        "none": (None, 4, 4, 0, None, None),
+    }
