@@ -74,17 +74,28 @@ def parse_record(raw: Column, fields: Sequence[str] = CHURN_REQUIRED) -> Column:
     return F.struct(*[values[f].alias(f) for f in fields], errors.alias("record_errors"))
 
 
+def _computed_once(df: DataFrame, column: Column, name: str) -> DataFrame:
+    """Add a column that later steps read but do not compute again.
+
+    The optimizer copies a projected expression into each filter and projection above it. It does not
+    do so with the output of a generator, here one that gives a single row."""
+    return df.select("*", F.explode(F.array(column)).alias(name))
+
+
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add ``parsed_ok``, ``records`` (array of parsed structs) and ``ids`` (customer id array).
 
     Malformed or wrongly shaped bodies get ``parsed_ok`` false and NULL records; so do bodies with text
-    after their JSON value. Of repeated keys the last counts.
+    after their JSON value. Of repeated keys the last counts: for that, ``REPEATED_KEYS`` is switched on in
+    the session and stays on.
     """
     # The parser stops after the first JSON value. Between brackets, with the body's digest as a second
     # element, any text after that value makes the whole malformed or longer, so it is noticed.
     requests.sparkSession.conf.set(REPEATED_KEYS, "true")
+    kept = requests.columns
     wrapped = F.concat(F.lit("["), F.col("body"), F.lit(',"'), F.sha2("body", 256), F.lit('"]'))
-    pair = F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
+    requests = _computed_once(requests, F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>"), "_pair")
+    pair = F.col("_pair")
     whole = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, F.lit(1)), "$", "string") == F.sha2("body", 256))
     with_v = requests.withColumn("_v", F.when(whole, F.get(pair, F.lit(0))))
     v = F.col("_v")
@@ -108,13 +119,12 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
         F.when(endpoint == SINGLE, F.array(v))
         .when(endpoint == BATCH, F.try_variant_get(v, "$.customers", "array<variant>"))
     )
-    staged = (
-        with_v.withColumn("parsed_ok", parsed_ok)
-        .withColumn("ids", F.when(F.col("parsed_ok") & (endpoint == BATCH), F.try_variant_get(v, "$.customer_ids", "array<bigint>")))
-        .withColumn("_raw", F.when(F.col("parsed_ok"), F.transform(raw_records, lambda r: extract_fields(r))))
-        .drop("_v")
-    )
-    return staged.withColumn("records", F.transform(F.col("_raw"), lambda r: parse_record(r))).drop("_raw")
+    ids = F.when(endpoint == BATCH, F.try_variant_get(v, "$.customer_ids", "array<bigint>"))
+    shaped = _computed_once(with_v, F.struct(parsed_ok.alias("parsed_ok"), ids.alias("ids"), raw_records.alias("raw")), "_shape")
+    ok = F.col("_shape.parsed_ok")
+    fields = _computed_once(shaped, F.when(ok, F.transform("_shape.raw", lambda r: extract_fields(r))), "_fields")
+    records = _computed_once(fields, F.transform("_fields", lambda r: parse_record(r)), "records")
+    return records.select(*kept, ok.alias("parsed_ok"), F.when(ok, F.col("_shape.ids")).alias("ids"), "records")
 
 
 def request_errors(parsed: DataFrame) -> Column:
