@@ -1,6 +1,6 @@
 """Removal of passages that repeat across a corpus, wherever they begin and end in a line.
 
-A passage is two neighbouring lines with text, or a run of words. To find runs without comparing all
+A passage is two neighbouring lines with at least ``PAIR_WORDS`` words, or a run of words within or across lines. To find runs without comparing all
 texts, each text is sampled at anchors: of every ``WINDOW`` neighbouring runs of ``ANCHOR_WORDS`` words,
 the one with the smallest hash. The choice depends on these words only, so every run of
 ``ANCHOR_WORDS + WINDOW - 1`` words has the same anchor in every document. Where a row of repeated
@@ -23,6 +23,7 @@ from riskframe.llm.shared import cut, join_counted
 
 ANCHOR_WORDS = 26
 WINDOW = 25
+PAIR_WORDS = 10
 ROWS_AT_ONCE = 20_000
 KEYS = ["doc_id", "_text_key"]
 SPANS = "doc_id long, _text_key long, start int, end int, anchor boolean, digest binary"
@@ -41,7 +42,8 @@ def line_chunks(text: str | None) -> list[tuple[int, int]]:
 def _line_pairs(text: str) -> Iterator[tuple[int, int]]:
     chunks = [(a, b) for a, b in line_chunks(text) if text[a:b].strip()]
     for (start, _), (last, end) in zip(chunks, chunks[1:], strict=False):
-        yield start, last + len(text[last:end].rstrip("\r\n"))
+        if len(text[start:end].split(None, PAIR_WORDS)) >= PAIR_WORDS:
+            yield start, last + len(text[last:end].rstrip("\r\n"))
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -180,7 +182,7 @@ def cut_out(text: str, spans: list) -> tuple[str, int]:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Cut repeated passages out of ``text``; add ``removed_chunks``, their number in each row.
 
-    Of each two neighbouring lines with text, and of each run of 50 words or more, the copy in the smallest
+    Of each two neighbouring lines with 10 words or more in all, and of each run of 50 words or more, the copy in the smallest
     ``doc_id``, and there the first, stays. Runs of 26 to 49 words go if they hold an anchor; shorter ones
     within a line stay. Letter case and white space count in the comparison; words end at ASCII white
     space. Null texts stay null. Rows equal in id and text count as one document. All columns are kept,

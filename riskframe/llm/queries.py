@@ -24,6 +24,7 @@ from riskframe.sources.tables import read_table
 
 GOOD_QUALITY = 0.7
 TOXIC = 0.5
+LABELLED_ROWS = 50_000
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -60,15 +61,20 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return remove_repeated_lines(read_table(spark, source_dir, "documents")).select("doc_id", "text", "removed_chunks")
 
 
-def _labelled(spark: SparkSession, source_dir: str, label: str, docs: DataFrame) -> DataFrame:
-    labels = read_table(spark, source_dir, "labels").select("doc_id", label).filter(F.col(label).isNotNull())
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def _labelled(spark: SparkSession, source_dir: str, label: str, folds: int, fold: int) -> DataFrame:
+    """About ``LABELLED_ROWS`` labelled texts, or all if there are fewer, without those held out for testing.
+
+    The rows are drawn from the table of labels, by a hash of their ids, so only their texts are read on
+    and no other text is moved."""
+    labels = read_table(spark, source_dir, "labels").select("doc_id", label).filter(F.col(label).isNotNull() & ~held_out("doc_id", folds, fold))
+    share = min(1.0, LABELLED_ROWS / max(1, labels.count()))
+    drawn = labels.filter(F.pmod(F.xxhash64(F.lit(9), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return cut(read_table(spark, source_dir, "documents").select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
 
 
 def fit_document_quality(spark: SparkSession, source_dir: str) -> QualityModel:
     """The quality model of a folder's labelled documents, without the quarter that is held out for testing."""
-    labelled = _labelled(spark, source_dir, "quality", read_table(spark, source_dir, "documents"))
-    return fit_quality(labelled.filter(~held_out("doc_id", 4, 2)))
+    return fit_quality(_labelled(spark, source_dir, "quality", 4, 2))
 
 
 def score_document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,7 +87,7 @@ def score_document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity scores of all documents; a fifth of the labels is held out for testing."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    model = fit_toxicity(_labelled(spark, source_dir, "toxic", docs).filter(~held_out("doc_id", 5, 0)))
+    model = fit_toxicity(_labelled(spark, source_dir, "toxic", 5, 0))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", _at_least("score", TOXIC))
 

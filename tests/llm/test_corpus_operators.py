@@ -43,6 +43,13 @@ def odd_texts():
     return [(1, None), (2, ""), (3, "one"), (4, long), (5, long), (6, long[:-1] + "#"), (7, "one"), (None, "one"), (3, "two  words\n"), (9, " \t")]
 
 
+def test_short_lines_that_many_texts_share_stay(spark):
+    code = [f"def {name}(x):\n    if x:\n        {name}(x - 1)\n    }}\n}}\nend" for name in ("walk", "count")]
+    talk = [f"{start}\nYes.\nNo.\n{end}" for start, end in (("Is it far?", "Then go."), ("Did they come?", "A pity."))]
+    docs = table(spark, list(enumerate([*code, *talk])))
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_lines(docs).collect()} == dict(enumerate([*code, *talk]))
+
+
 def test_exact_duplicates(spark, odd_texts):
     found = exact_duplicates(table(spark, odd_texts), block_bytes=64).collect()
     groups = {}
@@ -152,8 +159,8 @@ def test_passages_go_to_their_true_ends(spark):
         texts[i] = f"é {own[i][0]} {own[i][1]} {' '.join(passage)} {own[i][1]} {own[i][2]}"
     for i in (4, 5):
         texts[i] = f"{own[i][0]} {own[i][1]}\n{quote}\n{own[i][1]} {own[i][2]}"
-    texts[6] = f"{own[6][0]}\nshort one\nshort two\n{own[6][2]}"
-    texts[7] = f"{own[7][0]}\nshort one\nshort two\n{own[7][2]}"
+    texts[6] = f"{own[6][0]}\none line with seven words in all\nand one line with six\n{own[6][2]}"
+    texts[7] = f"{own[7][0]}\none line with seven words in all\nand one line with six\n{own[7][2]}"
     rows = {r["doc_id"]: r["text"] for r in remove_repeated_lines(table(spark, list(texts.items()))).collect()}
     assert all(rows[i] == texts[i] for i in (0, 4, 6))
     assert " ".join(passage[30:]) in rows[1]
