@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 _RANDOM = np.random.default_rng(20_240_229)
@@ -28,6 +30,20 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def word_limits(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets where each word of a text's bytes starts and ends; words end at ASCII white space."""
+    edges = np.diff(np.concatenate(([True], _SPACE[codes], [True])).astype(np.int8))
+    return np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+
+
+def range_hashes(codes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes any ranges of a text's bytes, given by their starts and ends, without reading them again."""
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[codes] * _powers("base", len(codes)), out=sums[1:])
+    inverse = _powers("inverse", len(codes))
+    return lambda starts, ends: scramble((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_places(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``word_hashes`` of a text, with the offsets in its UTF-8 bytes where each word starts and ends."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), dtype=np.uint8)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
+FREQUENT_PART = 10_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,6 +35,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``cut``, but as compressed Parquet: for larger tables, of which later steps read some columns."""
+    path = f"{shared_dir(df.sparkSession)}/step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """Equality of ``keys`` on both sides that treats null as a value."""
     condition = F.lit(True)
@@ -41,13 +50,13 @@ def same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return condition
 
 
-def join_counted(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Null-safe equi-join; ``right`` is broadcast only if a count finds at most ``BROADCAST_ROWS`` rows.
+def join_counted(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Null-safe equi-join; ``right`` is broadcast only if a count finds at most ``rows`` rows.
 
     ``right`` should be cut already: it is counted, then read. Beyond the bound both sides are shuffled.
     """
     renamed = right.select(*[F.col(c).alias(f"_right_{c}" if c in keys else c) for c in right.columns])
-    if right.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+    if right.limit(rows + 1).count() <= rows:
         renamed = F.broadcast(renamed)
     condition = F.lit(True)
     for key in keys:
@@ -55,6 +64,18 @@ def join_counted(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, condition, how).drop(*[f"_right_{key}" for key in keys])
 
 
+def join_frequent(left: DataFrame, counts: DataFrame, key: str, count: str) -> DataFrame:
+    """Rows of ``left`` whose key is in ``counts``, which has one row per key with its number of rows in ``left``.
+
+    A key with over a ``FREQUENT_PART``-th of the counted rows could fill one task. There are fewer than
+    ``FREQUENT_PART`` such keys, so these are broadcast, and their rows stay where they are.
+    """
+    total = counts.agg(F.sum(count)).first()[0] or 0
+    frequent = F.col(count) * FREQUENT_PART > total
+    hot, rest = F.broadcast(counts.filter(frequent).select(key)), counts.filter(~frequent).select(key)
+    return left.join(hot, key, "left_semi").unionByName(left.join(hot, key, "left_anti").join(rest, key, "left_semi"))
+
+
 def rank_within(df: DataFrame, group: str, order: Sequence[str], rank: str, cell_rows: int = 100_000) -> DataFrame:
     """Add a 0-based position of each row within its group, however many rows one group holds.
 
