@@ -26,7 +26,7 @@ REACH = 4
 PASSAGE_WORDS = 26
 PAIR_WORDS = 10
 WHOLE_CHUNK_WORDS = 50
-CONTEXT_BYTES = 800
+CONTEXT_BYTES = 300  # text that two places share further than this around a match holds another whole chunk
 SALTS = 64
 MATCH_ROWS = 1_000_000
 KEYS = ["doc_id", "_text_key"]
@@ -237,6 +237,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select(*KEYS, F.col("text").cast("binary").alias("data"))
     spans = _confirmed(_matches(stored(_chunks(texts))), texts).groupBy(*KEYS)
     removed = stored(spans.agg(F.collect_set(F.struct("start", "end")).alias("_spans")))
-    joined = join_counted(docs, removed, KEYS, "left").withColumn("_cut", without("text", "_spans"))
-    joined = joined.withColumn("text", F.col("_cut.text")).withColumn("removed_chunks", F.col("_cut.removed"))
+    found = F.col("_spans").isNotNull()
+    joined = join_counted(docs, removed, KEYS, "left").withColumn("_cut", without(F.when(found, F.col("text")), "_spans"))
+    joined = joined.withColumn("text", F.when(found, F.col("_cut.text")).otherwise(F.col("text")))
+    joined = joined.withColumn("removed_chunks", F.col("_cut.removed"))
     return joined.drop("_cut", "_spans", "_text_key")

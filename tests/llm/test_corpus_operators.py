@@ -301,3 +301,24 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
         after = stage(spark, docs, small_dir)
         assert after.columns == docs.columns and after.count() > 0.7 * docs.count()
     assert re.fullmatch(r"\d+", str(corpus_pipeline.run(spark, small_dir).count()))
+
+
+def test_repeated_passages_agree_with_comparing_all_runs(spark):
+    """All words of the passages go from later texts, and no others."""
+    shuffled = random.Random(77)
+    passages = [prose(shuffled.randint(51, 120), 900 + i) for i in range(12)]
+    texts = []
+    for i in range(60):
+        parts = [f"a{i}{j} {prose(shuffled.randint(20, 60), 1000 + 3 * i + j)} z{i}{j}" for j in range(3)]
+        texts.append(f"{parts[0]} {shuffled.choice(passages)} {parts[1]}\n{shuffled.choice(passages)} {parts[2]}")
+    found = {r["doc_id"]: r["text"].split() for r in remove_repeated_lines(table(spark, list(enumerate(texts)))).collect()}
+    width, seen = 12, set()
+    for i, text in enumerate(texts):
+        words = text.split()
+        runs = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+        shared = {at + step for at, run in enumerate(runs) if run in seen for step in range(width)}
+        for at, run in enumerate(runs):
+            if run in runs[:at]:
+                shared.update(range(at, at + width))
+        assert found[i] == [word for at, word in enumerate(words) if at not in shared]
+        seen.update(runs)
