@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.hashing import range_hashes, scramble, word_limits
-from riskframe.llm.shared import join_counted, join_frequent, stored
+from riskframe.llm.shared import SLIM_ROWS, join_counted, join_frequent, stored
 
 ROLLING_WORDS = 3
 REACH = 4
@@ -28,7 +28,6 @@ PAIR_WORDS = 10
 WHOLE_CHUNK_WORDS = 50
 CONTEXT_BYTES = 300  # text that two places share further than this around a match holds another whole chunk
 SALTS = 64
-MATCH_ROWS = 1_000_000
 KEYS = ["doc_id", "_text_key"]
 
 
@@ -178,7 +177,7 @@ def _confirmed(matches: DataFrame, texts: DataFrame) -> DataFrame:
         )
     ]
     wanted = matches.select("match", F.explode(F.array(*sides)).alias("side")).select("match", "side.*")
-    placed = join_counted(texts, wanted, KEYS, rows=MATCH_ROWS).withColumn("left", F.least("start", F.lit(CONTEXT_BYTES)))
+    placed = join_counted(texts, wanted, KEYS, rows=SLIM_ROWS).withColumn("left", F.least("start", F.lit(CONTEXT_BYTES)))
     piece = F.substring("data", F.col("start") - F.col("left") + 1, F.col("left") + F.col("size") + CONTEXT_BYTES)
     placed = placed.select("match", "own", F.struct(*KEYS, "start", "size", "left", piece.alias("piece")).alias("place"))
     sides = [F.first(F.when(F.col("own") == own, F.col("place")), ignorenulls=True).alias(name) for own, name in ((True, "a"), (False, "b"))]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.components import components
 from riskframe.llm.hashing import scramble, shingle_set
-from riskframe.llm.shared import cut, join_counted
+from riskframe.llm.shared import SLIM_ROWS, cut, join_counted
 
 COORDINATES = 64
 LEAST_MATCHES = 32
@@ -94,7 +94,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     pairs = cut(pairs.repartitionByRange(lots, "a", "b").withColumn("lot", F.spark_partition_id()))
     wanted = cut(pairs.select("lot", F.explode(F.array("a", "b")).alias("node")).distinct())
     nodes = cut(wanted.select(F.col("node").alias("doc_id")).distinct())
-    shingles = cut(join_counted(docs, nodes, ["doc_id"], "left_semi").mapInPandas(sets, "node long, shingles binary"))
+    shingles = cut(join_counted(docs, nodes, ["doc_id"], "left_semi", rows=SLIM_ROWS).mapInPandas(sets, "node long, shingles binary"))
     needed = wanted.withColumnRenamed("lot", "set_lot").join(shingles, "node").groupBy("set_lot")
     return cut(pairs.groupBy("lot").cogroup(needed).applyInPandas(compare, "a long, b long"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
+SLIM_ROWS = 1_000_000  # a bound for rows of a few numbers each: at most 150 MB
 FREQUENT_PART = 10_000
 
 
