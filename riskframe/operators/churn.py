@@ -93,17 +93,32 @@ def aligned_values(values: Mapping[str, Column], feature_names: Sequence[str]) -
     return [F.coalesce(values[f].cast("double"), F.lit(0.0)) if f in values else F.lit(0.0) for f in feature_names]
 
 
-def linear_logit(model: LinearModel, inputs: Mapping[str, Column], use_fill: bool = False) -> Column:
-    """intercept + sum over terms of weight * (x - center) / scale, in one expression."""
-    z = F.lit(model.intercept)
+def term_contributions(model: LinearModel, inputs: Mapping[str, Column], use_fill: bool = False) -> list[Column]:
+    """weight * (x - center) / scale of each term, in the order of ``model.terms``."""
+    parts = []
     for t in model.terms:
         x = inputs.get(t.feature)
         if x is None:
             x = F.lit(t.fill if use_fill else 0.0)
         elif use_fill:
             x = F.coalesce(x, F.lit(t.fill))
-        z = z + F.lit(t.weight) * (x - F.lit(t.center)) / F.lit(t.scale)
-    return z
+        parts.append(F.lit(t.weight) * (x - F.lit(t.center)) / F.lit(t.scale))
+    return parts
+
+
+def linear_logit(model: LinearModel, inputs: Mapping[str, Column], use_fill: bool = False) -> Column:
+    """The intercept and all term contributions, summed in one expression."""
+    return sum(term_contributions(model, inputs, use_fill), F.lit(model.intercept))
+
+
+def raising_terms(model: LinearModel, inputs: Mapping[str, Column], use_fill: bool = False) -> Column:
+    """Names of the features that raise the probability, the largest contribution first, equal ones by position."""
+    parts = [
+        F.struct((-part).alias("lowered"), F.lit(t.position).alias("position"), F.lit(t.feature).alias("feature"))
+        for t, part in zip(model.terms, term_contributions(model, inputs, use_fill), strict=True)
+    ]
+    raising = F.array_sort(F.filter(F.array(*parts), lambda part: part["lowered"] < 0))
+    return F.transform(raising, lambda part: part["feature"])
 
 
 def record_inputs(df: DataFrame, model: LinearModel) -> dict[str, Column]:

@@ -125,6 +125,28 @@ def calibrate_default_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return calibrate(test, curve, [MODEL]).select("applicant_id", MODEL, "score", "calibrated_probability")
 
 
+def equalize_recall_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test rates of each model and age band at the band's own threshold and at the model's common one.
+
+    Both thresholds are the highest that still catch 80% of the validation defaults they are chosen on."""
+    valid, group = holdout_rows(spark, source_dir, "valid"), [MODEL, "age_group"]
+    own = M.threshold_for_recall(valid, group, "label", "score", TARGET_RECALL).select(*group, F.col("threshold").alias("own"))
+    common = M.threshold_for_recall(valid, [MODEL], "label", "score", TARGET_RECALL).select(MODEL, F.col("threshold").alias("common"))
+    # One row per model, or per model and band: the thresholds are broadcast, and test rows are not shuffled.
+    test = join_on_keys(holdout_rows(spark, source_dir, "test"), F.broadcast(own), group, how="left")
+    test = join_on_keys(test, F.broadcast(common), [MODEL], how="left").fillna(1.0, ["own", "common"])
+    aggs, label = [F.count(F.lit(1)).alias("n")], F.col("label")
+    for name in ("own", "common"):
+        hit = (F.col("score") >= F.col(name)).cast("double")
+        aggs += [
+            F.first(name).alias(f"{name}_threshold"),
+            F.avg(hit).alias(f"{name}_selection_rate"),
+            F.avg(F.when(label == 1, hit)).alias(f"{name}_tpr"),
+            F.avg(F.when(label == 0, hit)).alias(f"{name}_fpr"),
+        ]
+    return test.groupBy(*group).agg(*aggs)
+
+
 # Reference SQL (DuckDB dialect) for the exact hold-out metrics, used to test the jobs above.
 ROC_AUC_BY_MODEL_SQL = """
 WITH t AS (SELECT model_name, label, score FROM holdout_scores

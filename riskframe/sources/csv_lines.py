@@ -74,9 +74,12 @@ def parse_raw_credit(
     lines: DataFrame,
     schema: Sequence[tuple[str, str]] = CREDIT_RAW_SCHEMA,
     label: str = CREDIT_LABEL,
+    keep: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Split CSV lines into (typed raw rows, rejected data lines with a reason).
 
+    Typed rows begin with the columns of ``lines`` named in ``keep``, such as the file and line number.
+
     Fields bind by position. Empty and ``NA`` cells become NULL. Blank lines and header lines
     (empty first field, label name second) are skipped wherever they occur.
     """
@@ -84,12 +87,13 @@ def parse_raw_credit(
     data = classified.where(F.col("_kind") == "data")
     accepted = data.where(F.col("_reason").isNull())
     typed = accepted.select(
+        *keep,
         *[
             F.when(~_cell(F.col("_fields"), i).isin(*MISSING_TEXT), _cell(F.col("_fields"), i))
             .cast(spark_type)
             .alias(name)
             for i, (name, spark_type) in enumerate(schema)
-        ]
+        ],
     )
     rejected = data.where(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason")

@@ -21,7 +21,8 @@ from riskframe.plans.churn_jobs import latest_per_customer, merge_latest, read_c
 from riskframe.plans.request_jobs import SCORED_COLUMNS, batch_summary, score_accepted, validated
 from riskframe.presets import CHURN_MODEL_VERSION
 from riskframe.session import job_root
-from riskframe.sources.layers import read_if_there, read_layer, write_table
+from riskframe.sources.keyed_table import merge_keyed, read_keyed
+from riskframe.sources.layers import read_if_there, write_and_read, write_table
 from riskframe.sources.model_store import LinearModel, read_model
 from riskframe.sources.tables import read_table, table_path
 
@@ -177,7 +178,8 @@ def hourly_score_monitor_stream(spark: SparkSession, source_dir: str, trigger_in
 
 def latest_score_upsert_stream(spark: SparkSession, source_dir: str, trigger_interval: str | None = None) -> DataFrame:
     """Merge each micro-batch's latest valid score per customer into the customer table; a row is
-    replaced only by a later event, so replays and late records are harmless."""
+    replaced only by a later event, so replays and late records are harmless. A micro-batch rewrites only
+    the table's buckets that hold its customers."""
     model = read_model(spark, source_dir, CHURN_MODEL_VERSION)
     root = _root(spark, source_dir, "latest_upsert")
     table = f"{root}/table"
@@ -185,13 +187,13 @@ def latest_score_upsert_stream(spark: SparkSession, source_dir: str, trigger_int
     scored = C.score_records(C.prepare_records(records), model, 0.5).where(F.size("errors") == 0)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_table(merge_latest(read_current(spark, table), latest_per_customer(batch)), table)
+        merge_keyed(write_and_read(latest_per_customer(batch), f"{root}/updates"), table, "customer_id", merge_latest)
 
     writer = scored.writeStream.foreachBatch(merge)
     _run(writer, f"{root}/_checkpoint", trigger_interval)
-    current = read_current(spark, table)
+    current = read_keyed(spark, table)
     if current is None:
         return spark.createDataFrame(
             [], "customer_id long, record_id long, event_time timestamp, churn_probability double, prediction boolean"
         )
-    return read_layer(spark, table)
+    return current
