@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.shared import cut, join_counted
+from riskframe.llm.shared import cut, join_counted, numbered
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 16
@@ -99,10 +99,12 @@ def mix(
     ``most_repeats`` times its size. A source's taken words differ from its target by about a block.
     The same input and seed give the same mix. A null source is a source of its own; null and zero
     sizes take no words; repeated rows count each; an empty table stays empty. All input columns are
-    kept, except that columns named like the three results are replaced.
+    kept, whatever their names, except that columns named like the three results are replaced.
     """
-    docs = docs.drop("source_size", "target", "taken").withColumn("_size", F.coalesce(F.col(size_col), F.lit(0)).cast("long"))
-    docs = docs.withColumn("_source", F.col(source_col))
+    docs, names = numbered(docs.drop("source_size", "target", "taken"))
+    id_col = names[id_col]
+    docs = docs.withColumn("_size", F.coalesce(F.col(names[size_col]), F.lit(0)).cast("long"))
+    docs = docs.withColumn("_source", F.col(names[source_col]))
     totals = cut(
         docs.groupBy(F.col("_source").alias("source")).agg(F.sum("_size").alias("source_size"), F.count(F.lit(1)).alias("rows"))
     )
@@ -129,7 +131,7 @@ def mix(
         join_counted(placed, cells, ["_source", "_shard"])
         .withColumn("_before", before)
         .withColumn("taken", taken.cast("long"))
-        .drop("_size", "_source", "_draw", "_shard", "_cell_words", "_blocks", "_before", "shards", "source_blocks")
+        .select(*[F.col(c).alias(name) for name, c in names.items()], "source_size", "target", "taken")
     )
 
 

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.shared import cut, rank_within
+from riskframe.llm.shared import cut, numbered, rank_within
 from riskframe.llm.tokens import encoded
 
 CAPACITY = 2048
@@ -100,21 +100,23 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that carry ``doc_id``, ``piece`` and ``length``.
 
     Every sequence is filled without gaps from offset 0. Repeated rows are packed each. Lengths must be
-    from 1 to ``capacity``; rows with another or a null length get nulls. All columns are kept, except
-    that ones named like the results are replaced.
+    from 1 to ``capacity``; rows with another or a null length get nulls. All columns are kept, whatever
+    their names, except that ones named like the results are replaced.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    fits = F.col("length").between(1, capacity)
-    counts = dict(pieces.filter(fits).groupBy("length").count().collect())
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(plan_bins(counts, capacity), SLOTS).withColumnRenamed("length", "slot_length"))
+    pieces, names = numbered(pieces.drop("sequence_id", "offset"))
+    length, order = names["length"], [names["doc_id"], names["piece"]]
+    counts = dict(pieces.filter(F.col(length).between(1, capacity)).groupBy(length).count().collect())
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(plan_bins(counts, capacity), SLOTS))
     nth = F.col("rank") - F.col("first_rank")
-    place = (F.col("length") == F.col("slot_length")) & F.col("rank").between(F.col("first_rank"), F.col("last_rank"))
+    place = (F.col(length) == F.col("length")) & F.col("rank").between(F.col("first_rank"), F.col("last_rank"))
     return (
-        rank_within(pieces, "length", ["doc_id", "piece"], "rank")
+        rank_within(pieces, length, order, "rank")
         .join(slots, place, "left")
-        .withColumn("sequence_id", F.col("first_sequence") + F.floor(nth / F.col("each")))
-        .withColumn("offset", F.col("first_offset") + nth % F.col("each") * F.col("length"))
-        .drop("rank", *[part.split()[0] for part in SLOTS.split(", ")[1:]], "slot_length")
+        .select(
+            *[F.col(c).alias(name) for name, c in names.items()],
+            (F.col("first_sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
+            (F.col("first_offset") + nth % F.col("each") * F.col("length")).alias("offset"),
+        )
     )
 
 

@@ -43,6 +43,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with its columns renamed to ``in_0``, ``in_1`` and so on, which no working column is called, and the new name of each."""
+    names = {name: f"in_{i}" for i, name in enumerate(df.columns)}
+    return df.toDF(*names.values()), names
+
+
 def same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """Equality of ``keys`` on both sides that treats null as a value."""
     condition = F.lit(True)

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 KNOWN_WORDS = 1_000_000
+KNOWN_CHARS = 64
 BATCH_CHARS = 2_000_000
 _DOUBLE_SPACE = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -29,6 +30,29 @@ def ship_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text())
 
 
+class _Words(dict):
+    """Token ids by word. A word met for the first time gets an empty place, and all places are filled later together."""
+
+    def __init__(self) -> None:
+        self.unfilled: dict[str, bytearray] = {}
+
+    def __missing__(self, word: str) -> bytearray:
+        place = self[word] = self.unfilled[word] = bytearray()
+        return place
+
+    def take_unfilled(self) -> dict[str, bytearray]:
+        taken, self.unfilled = self.unfilled, {}
+        return taken
+
+    def keep(self, filled: dict[str, bytearray]) -> None:
+        """Keep filled places for later texts, but for long words, which could fill the memory."""
+        for word, place in filled.items():
+            if len(word) <= KNOWN_CHARS:
+                self[word] = bytes(place)
+            else:
+                del self[word]
+
+
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
@@ -42,34 +66,47 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.spaced: dict[str, bytes] = {}
-        self.bare: dict[str, bytes] = {}
+        self.spaced, self.bare = _Words(), _Words()
 
-    def _learn(self, known: dict[str, bytes], words: set[str], lead: str) -> None:
-        new = [w for w in words if w not in known]
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
+    def _encode_words(self, places: dict[str, bytearray], lead: str) -> None:
+        words = list(places)
+        for start in range(0, len(words), 10_000):
+            part = words[start : start + 10_000]
             found = self.tokenizer.encode_batch_fast([lead + w for w in part], add_special_tokens=False)
-            known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found, strict=True))
+            for word, encoding in zip(part, found, strict=True):
+                places[word] += array("I", encoding.ids).tobytes()
+
+    def _fill(self) -> None:
+        """Encode all words met since the last call; those that end in punctuation are put together from two parts."""
+        whole, ended = self.spaced.take_unfilled(), {}
+        for word in list(whole):
+            stem = word.rstrip(_ENDINGS)
+            if len(stem) < len(word) and stem[-1:].isalnum():
+                ended[word] = (whole.pop(word), self.spaced[stem], self.bare[word[len(stem) :]])
+        whole |= self.spaced.take_unfilled()
+        bare = self.bare.take_unfilled()
+        self._encode_words(whole, " ")
+        self._encode_words(bare, "")
+        for place, stem, end in ended.values():
+            place += stem
+            place += end
+        self.spaced.keep(whole)
+        self.spaced.keep({word: parts[0] for word, parts in ended.items()})
+        self.bare.keep(bare)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.spaced) + len(self.bare) > KNOWN_WORDS:
             self.spaced.clear()
             self.bare.clear()
-        split = [_SINGLE_SPACE.split(t) if _DOUBLE_SPACE.search(t) else t.split(" ") for t in texts]
-        firsts = [words.pop(0) for words in split]
-        new = set().union(*split).difference(self.spaced)
-        ends = {}
-        for word in new:
-            stem = word.rstrip(_ENDINGS)
-            if len(stem) < len(word) and stem[-1:].isalnum():
-                ends[word] = (stem, word[len(stem) :])
-        self._learn(self.spaced, (new - ends.keys()).union(stem for stem, _ in ends.values()), " ")
-        self._learn(self.bare, set(firsts).union(end for _, end in ends.values()), "")
-        self.spaced.update((word, self.spaced[stem] + self.bare[end]) for word, (stem, end) in ends.items())
-        spaced = self.spaced.__getitem__
-        return [self.bare[first] + b"".join(map(spaced, words)) for first, words in zip(firsts, split, strict=True)]
+        spaced, found = self.spaced.__getitem__, []
+        for text in texts:
+            words = _SINGLE_SPACE.split(text) if _DOUBLE_SPACE.search(text) else text.split(" ")
+            first = self.bare[words[0]]
+            del words[0]
+            found.append([first, *map(spaced, words)])
+        self._fill()
+        return list(map(b"".join, found))
 
 
 @lru_cache(maxsize=1)

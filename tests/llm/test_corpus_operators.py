@@ -261,7 +261,32 @@ def test_words_encode_as_whole_texts_do():
         definition = file.read()
     texts = ["", " ", "  a  b ", "it's, 'fine'...  \n\n x", "é ü   z", "a.b, c!? 12.5% (x)", "<|endoftext|> end", prose(50, 3), "\x1c \x85 q"]
     whole = [e.ids for e in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
-    assert [np.frombuffer(b, "<u4").tolist() for b in WordEncoder(definition).encode(texts)] == whole
+    encoder = WordEncoder(definition)
+    for _ in range(2):  # with all words new, then with all words known
+        assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == whole
+
+
+def test_long_words_are_not_kept():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
+        encoder = WordEncoder(file.read())
+    long = "xy" * 3000
+    texts = [f"{long} a {long}, {long}", f"b {long}! a"]
+    plain = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == plain
+    assert max(map(len, [*encoder.spaced, *encoder.bare])) < 100
+
+
+def test_columns_named_like_working_columns_are_kept(spark):
+    clashing = ("shards", "source_blocks", "_size", "_source", "seats", "rank", "each", "first_rank", "slot_length", "in_1", "_cell")
+    extra = [F.lit(name).alias(name) for name in clashing]
+    docs = mixing.count_words(table(spark, [(i, prose(20, i)) for i in range(30)]))
+    mixed = mixing.mix(docs.select("doc_id", "source", "size", *extra), (5, 2, 1))
+    pieces = spark.createDataFrame([(i, 0, 1 + i % 9) for i in range(40)], "doc_id long, piece int, length int")
+    packed = packing.pack(pieces.select("*", *extra), 16)
+    assert mixed.drop(*clashing).exceptAll(mixing.mix(docs.select("doc_id", "source", "size"), (5, 2, 1))).count() == 0
+    assert packed.drop(*clashing).exceptAll(packing.pack(pieces, 16)).count() == 0
+    for result, rows in ((mixed, 30), (packed, 40)):
+        assert result.select(*clashing).distinct().collect() == [clashing] and result.count() == rows
 
 
 def test_packing_fills_sequences(spark, odd_texts):
