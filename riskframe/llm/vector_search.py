@@ -23,6 +23,7 @@ RING_ROWS = 512
 SLICE_RINGS = 16
 QUERY_ROWS = 512
 QUERY_BLOCKS = 16
+NOTHING = -np.iinfo(np.int64).max  # the score of a missing result
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -46,11 +47,12 @@ def _rings(vectors: DataFrame, pivots: np.ndarray, longest: float) -> DataFrame:
                     ring = part.iloc[at : at + RING_ROWS]
                     ids, points = ring["vec_id"].to_numpy(np.int64), _matrix(ring["vector"])
                     low, high = ring["distance"].min(), ring["distance"].max()
-                    yield pd.DataFrame([(pivot, low, high, ids.tobytes(), points.tobytes())], columns=["pivot", "low", "high", "ids", "points"])
+                    content = (pivot, low, high, ring["row"].to_numpy(np.int64).tobytes(), ids.tobytes(), points.tobytes())
+                    yield pd.DataFrame([content], columns=["pivot", "low", "high", "rows", "ids", "points"])
 
-    filed = vectors.mapInPandas(file, "vec_id long, vector array<double>, pivot int, distance double")
+    filed = vectors.mapInPandas(file, "row long, vec_id long, vector array<double>, pivot int, distance double")
     ordered = cut(filed).repartitionByRange("pivot", "distance", "vec_id").sortWithinPartitions("pivot", "distance", "vec_id")
-    return ordered.mapInPandas(block, "pivot int, low double, high double, ids binary, points binary")
+    return ordered.mapInPandas(block, "pivot int, low double, high double, rows binary, ids binary, points binary")
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,24 +61,38 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1)
 
 
+def _products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Exact inner products of vectors of whole numbers; those beyond 64 bits become the nearest value that fits."""
+    largest = np.sqrt((queries**2).sum(axis=1).max() * (points**2).sum(axis=1).max())  # of any product or partial sum
+    if largest < 2**52:
+        return (queries @ points.T).astype(np.int64)
+    if largest < 2**62:
+        return queries.astype(np.int64) @ points.astype(np.int64).T
+    whole = np.frompyfunc(int, 1, 1)
+    return np.clip(whole(queries) @ whole(points).T, NOTHING + 1, -NOTHING).astype(np.int64)
+
+
 def search_rings(
-    query_ids: np.ndarray, queries: np.ndarray, rings: pd.DataFrame, pivots: np.ndarray, longest: float, k: int
+    query_rows: np.ndarray, queries: np.ndarray, rings: pd.DataFrame, pivots: np.ndarray, longest: float, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of each query's k best vectors in the rings; missing ones have a score of minus infinity."""
+    """Ids and scores of each query's k best vectors in the rings, without the query's own row; missing ones score ``NOTHING``."""
     lengths = (queries**2).sum(axis=1)
     squares = lengths[:, None] + (pivots**2).sum(axis=1) - 2 * queries @ pivots[:, :-1].T
     to_pivot = np.sqrt(np.maximum(squares, 0))[:, rings["pivot"]]
     bound = np.maximum(np.maximum(to_pivot - rings["high"].to_numpy(), rings["low"].to_numpy() - to_pivot), 0)
     best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
-    best = np.full((len(queries), k), -np.inf)
+    best = np.full((len(queries), k), NOTHING)
+    # Squared distances are differences of numbers as large as ``longest``; this bounds the rounding of a distance.
+    slack = 8 * np.sqrt((queries.shape[1] + 8) * np.finfo(np.float64).eps * longest)
 
     def visit(ring: int, who: np.ndarray) -> None:
         ids = np.frombuffer(rings["ids"].iloc[ring], dtype=np.int64)
         ids_in_order = ids.argsort()
         ids = ids[ids_in_order]
         points = np.frombuffer(rings["points"].iloc[ring]).reshape(len(ids), -1)[ids_in_order]
-        scores = queries[who] @ points.T
-        scores[query_ids[who][:, None] == ids] = -np.inf
+        rows = np.frombuffer(rings["rows"].iloc[ring], dtype=np.int64)[ids_in_order]
+        scores = _products(queries[who], points)
+        scores[query_rows[who][:, None] == rows] = NOTHING
         top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
         found = np.concatenate([best[who], np.take_along_axis(scores, top, 1)], axis=1)
         found_ids = np.concatenate([best_ids[who], ids[top]], axis=1)
@@ -86,8 +102,9 @@ def search_rings(
     for ring in np.unique(nearest):
         visit(ring, np.flatnonzero(nearest == ring))
     for ring in bound.mean(axis=0).argsort():
-        reach = np.sqrt(np.maximum(lengths + longest - 2 * best[:, -1], 0))  # infinite while results are missing
-        who = np.flatnonzero((bound[:, ring] <= reach * (1 + 1e-9) + 1e-6) & (nearest != ring))
+        least = np.where(best[:, -1] == NOTHING, -np.inf, best[:, -1])
+        reach = np.sqrt(np.maximum(lengths + longest - 2 * least, 0))  # infinite while results are missing
+        who = np.flatnonzero((bound[:, ring] <= reach + slack) & (nearest != ring))
         if len(who):
             visit(ring, who)
     return best_ids, best
@@ -99,13 +116,13 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``vector`` (array of double). Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score`` (long); ties go to the smaller id, and small tables give fewer results.
     Null ids and vectors that are null or hold null or non-finite components take no part, nor do
-    vectors that differ in length from the majority. Rows that repeat an id count each. Scores are
-    exact for whole-number components while below 2^53.
+    vectors that differ in length from the majority. Rows that repeat an id count each: only a query's own
+    row is left out, and each such query gets its own ranks. Components are whole numbers, and scores are exact.
 
     Queries and rings meet in blocks of bounded size, so work can spread over any number of tasks.
     """
     finite = "vec_id is not null and vector is not null and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
-    sound = cut(vectors.select("vec_id", "vector").filter(finite))
+    sound = cut(vectors.select("vec_id", "vector").filter(finite).select(F.monotonically_increasing_id().alias("row"), "*"))
     usual = sound.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     schema = "query_id long, rank int, vec_id long, score long"
     if usual is None:
@@ -121,20 +138,21 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     rings = rings.withColumn("slice", F.pmod(F.xxhash64("slice"), F.lit(slices)))
     asked = cut(sound.filter(is_query))
     groups = max(1, -(-asked.count() // (QUERY_ROWS * QUERY_BLOCKS)))
-    asked = asked.withColumn("lot", F.pmod(F.xxhash64("vec_id"), F.lit(groups)))
+    asked = asked.withColumn("lot", F.pmod(F.xxhash64("row"), F.lit(groups)))
 
     def search(questions: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
         found = []
         for at in range(0, len(questions) if len(part) else 0, QUERY_ROWS):
             block = questions.iloc[at : at + QUERY_ROWS]
-            own = block["vec_id"].to_numpy(np.int64)
+            own, names = block["row"].to_numpy(np.int64), block["vec_id"].to_numpy(np.int64)
             ids, scores = search_rings(own, _matrix(block["vector"]), part, pivots, longest, k)
-            there = np.isfinite(scores)
-            found.append(pd.DataFrame({"query_id": np.repeat(own, k)[there.ravel()], "vec_id": ids[there], "score": scores[there].astype(np.int64)}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
+            there = scores != NOTHING
+            asker = {"row": np.repeat(own, k)[there.ravel()], "query_id": np.repeat(names, k)[there.ravel()]}
+            found.append(pd.DataFrame({**asker, "vec_id": ids[there], "score": scores[there]}))
+        return pd.concat(found) if found else pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
 
     left = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))).groupBy("slice", "lot")
     right = rings.withColumn("ring_lot", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).groupBy("slice", "ring_lot")
-    found = left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = left.cogroup(right).applyInPandas(search, "row long, query_id long, vec_id long, score long")
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

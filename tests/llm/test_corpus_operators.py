@@ -214,6 +214,20 @@ def test_search_matches_brute_force(spark):
     assert top_k(spark.createDataFrame([], "vec_id long, vector array<double>"), "true").count() == 0
 
 
+def test_search_with_repeated_ids_and_huge_vectors(spark):
+    numbers = np.random.default_rng(5).integers(-40, 40, (400, 8)).tolist()
+    numbers[7] = [2**40] + [3] * 7  # its products pass 2^53
+    numbers[50] = [2**20 + 1] * 8
+    rows = [(i, v) for i, v in enumerate(numbers)] + [(i, [x + 1 for x in numbers[i]]) for i in (0, 100, 101)]
+    got = top_k(spark.createDataFrame([(i, [float(x) for x in v]) for i, v in rows], "vec_id long, vector array<double>"), "vec_id % 50 = 0", k=5)
+    expected = []
+    for place, (query, vector) in enumerate(rows):
+        if query % 50 == 0:
+            scores = [(-sum(x * y for x, y in zip(vector, v, strict=True)), i) for at, (i, v) in enumerate(rows) if at != place]
+            expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:5], 1)]
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
 def test_licences(spark):
     texts = [
         (1, "Copyright (c) 2020 Nobody\n" + TEXTS["MIT"].upper().replace("\n", " ")),
