@@ -93,3 +93,15 @@ def test_churn_streams_equal_batch(spark, small_dir):
     assert _key_values(latest, ["customer_id"], lcols) == _key_values(want, ["customer_id"], lcols)
     hourly = streams.hourly_score_monitor_stream(spark, small_dir)
     assert hourly.agg(F.sum("n")).first()[0] == churn_jobs.customer_score_summary(spark, small_dir).agg(F.sum("n")).first()[0]
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    spark.range(60).repartition(6).write.parquet(str(tmp_path / "ids.parquet"))
+    batches = []
+    for name, batch_bytes in (("together", streams.BATCH_BYTES), ("alone", 1)):
+        stream = streams.read_stream(spark, str(tmp_path), "ids", batch_bytes)
+        counts = []
+        writer = stream.writeStream.foreachBatch(lambda batch, _, counts=counts: counts.append(batch.count()))
+        streams._run(writer, str(tmp_path / name), None)
+        batches.append((len(counts), sum(counts)))
+    assert batches == [(1, 60), (6, 60)]
