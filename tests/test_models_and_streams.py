@@ -105,3 +105,11 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
         streams._run(writer, str(tmp_path / name), None)
         batches.append((len(counts), sum(counts)))
     assert batches == [(1, 60), (6, 60)]
+
+
+def test_state_is_on_disk_only_for_streams_started_inside(spark):
+    name = f"{streams.STATE_STORE}.providerClass"
+    before = spark.conf.get(name, None)
+    with streams._state_on_disk(spark):
+        assert "RocksDB" in spark.conf.get(name)
+    assert spark.conf.get(name, None) == before
