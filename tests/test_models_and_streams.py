@@ -113,3 +113,9 @@ def test_state_is_on_disk_only_for_streams_started_inside(spark):
     with streams._state_on_disk(spark):
         assert "RocksDB" in spark.conf.get(name)
     assert spark.conf.get(name, None) == before
+
+
+def test_a_small_table_is_spread_over_the_cores(spark, tmp_path):
+    rows = modelling.write_spread(spark.range(1000).coalesce(1), str(tmp_path / "rows"))
+    sizes = [n for n in rows.rdd.glom().map(len).collect() if n]
+    assert sum(sizes) == 1000 and len(sizes) == spark.sparkContext.defaultParallelism
