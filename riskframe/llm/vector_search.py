@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.shared import cut
@@ -30,6 +30,11 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.array(column.tolist(), dtype=np.float64)
 
 
+def _numbers(count: int) -> Column:
+    """0 to ``count - 1`` as long, the type of the hashed numbers they meet: equal ints and longs land in different tasks."""
+    return F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))
+
+
 def _rings(vectors: DataFrame, pivots: np.ndarray, longest: float) -> DataFrame:
     """Blocks of up to ``RING_ROWS`` vectors that lie next to each other by nearest pivot and distance to it."""
 
@@ -151,8 +156,8 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
             found.append(pd.DataFrame({**asker, "vec_id": ids[there], "score": scores[there]}))
         return pd.concat(found) if found else pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
 
-    left = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))).groupBy("slice", "lot")
-    right = rings.withColumn("ring_lot", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).groupBy("slice", "ring_lot")
+    left = asked.withColumn("slice", F.explode(_numbers(slices))).groupBy("slice", "lot")
+    right = rings.withColumn("ring_lot", F.explode(_numbers(groups))).groupBy("slice", "ring_lot")
     found = left.cogroup(right).applyInPandas(search, "row long, query_id long, vec_id long, score long")
     order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -228,6 +228,17 @@ def test_search_with_repeated_ids_and_huge_vectors(spark):
     assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_search_finds_all_over_many_tasks(spark):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")  # as on large tables, whose tasks are not merged
+    try:
+        rows = [(i, [float(i % 7), float(i % 11)]) for i in range(300)]
+        assert top_k(spark.createDataFrame(rows, "vec_id long, vector array<double>"), "vec_id % 50 = 0", k=5).count() == 30
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_licences(spark):
     texts = [
         (1, "Copyright (c) 2020 Nobody\n" + TEXTS["MIT"].upper().replace("\n", " ")),
