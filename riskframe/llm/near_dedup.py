@@ -11,8 +11,9 @@ under every (coordinate, value) pair. Two sets of the wanted similarity agree in
 
 The remaining lists are merged in two steps that avoid comparing a big group's members with one
 another. First each member is compared with the smallest member of its lists. Then only lists that
-still hold several components are merged across those components. Every link is confirmed on the
-full shingle sets.
+still hold several components are merged across those components. There, parity bitmaps rule out
+pairs before they become rows: each differing bit of two bitmaps needs a shingle that only one of
+the sets has, so no link is lost. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ COORDINATES = 64
 LEAST_MATCHES = 32
 SIMILARITY_PERCENT = 80
 LOT_PAIRS = 20_000
+LEAST_BYTES, MOST_BYTES = 32, 1024  # of a parity bitmap, which has two to four bits per shingle in between
+CELL_ROWS = 8_192
+COMPARED_WORDS = 2_000_000
 _SEEDS = scramble(np.arange(1, 1025, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -45,8 +50,15 @@ def _signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
     return scramble(least ^ seeds[:, 0]).view(np.int64)
 
 
+def parity_bitmap(shingles: np.ndarray) -> bytes:
+    """Bits that each tell whether an odd number of the set's shingles falls on them."""
+    size = min(max(LEAST_BYTES, 1 << (len(shingles) // 4).bit_length()), MOST_BYTES)
+    counts = np.bincount((shingles & np.uint64(8 * size - 1)).view(np.int64), minlength=8 * size)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
 def _sign(docs: DataFrame, width: int, coordinates: int) -> DataFrame:
-    """Per row: doc_id, the size and a 128-bit identity of its shingle set, and its posting keys."""
+    """Per row: doc_id, the size, a 128-bit identity and the parity bitmap of its shingle set, and its posting keys."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -59,11 +71,12 @@ def _sign(docs: DataFrame, width: int, coordinates: int) -> DataFrame:
                         "n_shingles": [len(s) for s in sets],
                         "set_a": [int(np.bitwise_xor.reduce(s).view(np.int64)) if len(s) else 0 for s in sets],
                         "set_b": [int(scramble(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets],
+                        "parity": [parity_bitmap(s) for s in sets],
                         "keys": [_signature(s, coordinates) if len(s) else np.empty(0, np.int64) for s in sets],
                     }
                 )
 
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
+    schema = "doc_id long, n_shingles long, set_a long, set_b long, parity binary, keys array<long>"
     return docs.mapInPandas(sign, schema)
 
 
@@ -124,10 +137,13 @@ def near_duplicates(
     table gives an empty result; other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = cut(_sign(docs, width, coordinates))
+    signed = cut(_sign(docs, width, coordinates).withColumn("row", F.monotonically_increasing_id()))
     filled = signed.filter("n_shingles > 0 and doc_id is not null")
-    classes = cut(filled.groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("node")))
-    nodes = classes.join(filled.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node"), ["node", "n_shingles", "set_a", "set_b"])
+    first = F.min(F.struct(F.col("doc_id").alias("node"), "row")).alias("first")
+    classes = cut(filled.groupBy("n_shingles", "set_a", "set_b").agg(first).select("n_shingles", "set_a", "set_b", "first.*"))
+    chosen = cut(classes.groupBy("node").agg(F.min("row").alias("row")).select("row"))
+    nodes = join_counted(filled, chosen, ["row"], "left_semi", rows=SLIM_ROWS)
+    nodes = cut(nodes.select(F.col("doc_id").alias("node"), "n_shingles", "parity", "keys"))
     postings = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
     shared = cut(postings.groupBy("key").agg(F.count(F.lit(1)).alias("many")).filter("many > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("many", "key")))
@@ -146,35 +162,74 @@ def near_duplicates(
     )
     stars = cut(stars.filter("a <> b").filter(_close_in_size(percent)).select("a", "b").distinct())
     links = _confirmed(stars, docs, width, percent)
-    rest = _across_components(lists, components(links), percent)
+    rest = _across_components(lists, components(links), nodes.select("node", "parity"), percent)
     rest = cut(rest.join(stars, ["a", "b"], "left_anti"))
     links = links.unionByName(_confirmed(rest, docs, width, percent))
     groups = cut(components(links).withColumnRenamed("component", "component_id"))
 
-    labels = cut(classes.join(groups, "node", "left").withColumn("component_id", F.coalesce("component_id", "node")).drop("node"))
-    found = signed.drop("keys").join(labels, ["n_shingles", "set_a", "set_b"], "left")
+    labels = cut(classes.join(groups, "node", "left").withColumn("component_id", F.coalesce("component_id", "node")).drop("node", "row"))
+    found = signed.drop("keys", "parity", "row").join(labels, ["n_shingles", "set_a", "set_b"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return found.select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
 
-def _across_components(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that meet in a list.
+def possible_pairs(sizes: np.ndarray, components: np.ndarray, top: np.ndarray, parities: list[bytes], percent: int) -> np.ndarray:
+    """Positions of pairs of different components whose sets may be similar enough, by their parity bitmaps.
 
-    One side leaves out the list's largest component, so its members are never paired among themselves.
+    One of a pair lies outside the ``top`` component. Bitmaps of different length are compared at the shorter length,
+    to which the longer one is folded; sets of similar size differ by one fold at most.
     """
+    lengths = np.array([len(p) for p in parities])
+    found = [np.empty((0, 2), dtype=np.int64)]
+    for length in np.unique(lengths):
+        rows = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        outside = np.flatnonzero(~top[rows])
+        bits = np.zeros((len(rows), length // 8), dtype=np.uint64)
+        for double in (False, True):
+            chosen = np.flatnonzero((lengths[rows] > length) == double)
+            part = np.frombuffer(b"".join([parities[i] for i in rows[chosen]]), dtype=np.uint64)
+            bits[chosen] = np.bitwise_xor.reduce(part.reshape(len(chosen), 1 + double, length // 8), axis=1)
+        words, step = np.ascontiguousarray(bits.T), max(1, COMPARED_WORDS // bits.size)
+        for start in range(0, len(outside), step):
+            x = outside[start : start + step]
+            differing = np.bitwise_count(words[:, x, None] ^ words[:, None, :]).sum(axis=0, dtype=np.int64)
+            n, m = sizes[rows[x]][:, None], sizes[rows][None, :]
+            near = ((100 + percent) * differing <= (100 - percent) * (n + m)) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
+            near &= components[rows[x]][:, None] != components[rows][None, :]
+            a, b = np.nonzero(near)
+            found.append(np.stack([rows[x[a]], rows[b]], axis=1))
+    return np.concatenate(found)
+
+
+def _across_components(lists: DataFrame, groups: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that meet in a list and may be similar enough.
+
+    One side leaves out the list's largest component, so its members are never paired among themselves. A long
+    list is cut into cells, and each two cells are compared by themselves.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for members in batch.column(0):
+                node, n, component, top, parity = members.values.flatten()
+                top = top.to_numpy(zero_copy_only=False)
+                pairs = possible_pairs(n.to_numpy(), component.to_numpy(), top, parity.to_pylist(), percent)
+                found.append(node.to_numpy()[pairs])
+            pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
     member = lists.join(groups, "node", "left")
     member = cut(member.withColumn("component", F.coalesce("component", "node")))
     counts = member.groupBy("key", "component").agg(F.count(F.lit(1)).alias("many"))
-    mixed = cut(counts.groupBy("key").agg(F.max(F.struct("many", "component")).alias("top"), F.count(F.lit(1)).alias("groups")).filter("groups > 1"))
-    left = cut(member.join(mixed, "key").select("key", "node", "n", "component", F.col("top.component").alias("top")))
-    a = left.filter("component <> top").select("key", F.col("node").alias("x"), F.col("n").alias("n_a"), F.col("component").alias("c"), "top")
-    b = left.select("key", F.col("node").alias("y"), F.col("n").alias("n_b"), F.col("component").alias("d"))
-    once = (F.col("c") != F.col("d")) & ((F.col("d") == F.col("top")) | (F.col("x") < F.col("y")))
-    return (
-        a.join(b, "key")
-        .filter(once & _close_in_size(percent))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
-    )
+    largest = F.max(F.struct("many", "component")).alias("largest")
+    mixed = counts.groupBy("key").agg(largest, F.count(F.lit(1)).alias("groups"), F.ceil(F.sum("many") / CELL_ROWS).alias("cells"))
+    mixed = cut(mixed.filter("groups > 1"))
+    placed = member.join(mixed, "key").join(parities, "node").withColumn("cell", F.pmod(F.xxhash64("node"), "cells"))
+    others = F.filter(F.sequence(F.lit(0), F.col("cells") - 1), lambda c: (F.col("cells") == 1) | (c != F.col("cell")))
+    placed = placed.withColumn("other", F.explode(others))
+    row = F.struct("node", "n", "component", (F.col("component") == F.col("largest.component")).alias("top"), "parity")
+    cells = placed.groupBy("key", F.least("cell", "other").alias("one"), F.greatest("cell", "other").alias("two"))
+    return cells.agg(F.collect_list(row).alias("members")).select("members").mapInArrow(compare, "a long, b long").distinct()

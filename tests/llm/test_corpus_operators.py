@@ -12,12 +12,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.llm import mixing, packing, token_files, toxicity
+from riskframe.llm import mixing, near_dedup, packing, token_files, toxicity
 from riskframe.llm.components import components
 from riskframe.llm.exact_dedup import exact_duplicates
 from riskframe.llm.licenses import TEXTS, find_licenses, known_licenses, whole_texts
 from riskframe.llm.line_dedup import line_chunks, remove_repeated_lines
-from riskframe.llm.near_dedup import near_duplicates
+from riskframe.llm.near_dedup import near_duplicates, parity_bitmap, possible_pairs
 from riskframe.llm.quality import fit_quality, score_quality
 from riskframe.llm.tokens import WordEncoder, ship_tokenizer
 from riskframe.llm.vector_search import top_k
@@ -135,6 +135,33 @@ def test_near_duplicates_match_all_pairs(spark, odd_texts):
     assert near_duplicates(table(spark, [])).count() == 0
 
 
+def test_bitmaps_rule_out_most_pairs_but_no_link():
+    rng = np.random.default_rng(5)
+    base = {n: rng.integers(0, 2**63, n, dtype=np.uint64) for n in (125, 260, 5000)}
+    sets = []
+    for n, shingles in base.items():
+        for changed in [n // 9] * 30 + [n // 25] * 4:  # changed in other places each, so 0.65 similar, and four 0.85
+            own = shingles.copy()
+            own[rng.choice(n, changed, replace=False)] = rng.integers(0, 2**63, changed, dtype=np.uint64)
+            sets.append(np.unique(own[: n - changed // 2]))
+    sizes, nobody = np.array([len(s) for s in sets]), np.zeros(len(sets), dtype=bool)
+    pairs = possible_pairs(sizes, np.arange(len(sets)), nobody, [parity_bitmap(s) for s in sets], 80)
+    found = {(int(min(p)), int(max(p))) for p in pairs}
+    both = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a in range(len(sets)) for b in range(a + 1, len(sets))}
+    links = {(a, b) for (a, b), n in both.items() if 100 * n >= 80 * (sizes[a] + sizes[b] - n)}
+    assert links and links <= found and len(found - links) < len(sets)
+
+
+def test_long_lists_are_compared_in_cells(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CELL_ROWS", 4)
+    sets = {node: np.arange(10 * node, 10 * node + 100, dtype=np.uint64) for node in range(24)}  # near to the next ones only
+    lists = spark.createDataFrame([(node, 100, 1) for node in sets], "node long, n long, key long")
+    groups = spark.createDataFrame([(3, 2), (2, 2)], "node long, component long")
+    parities = spark.createDataFrame([(node, parity_bitmap(s)) for node, s in sets.items()], "node long, parity binary")
+    rows = near_dedup._across_components(lists, groups, parities, 80).collect()
+    assert sorted((r["a"], r["b"]) for r in rows) == [(a, a + 1) for a in range(23) if a != 2]
+
+
 def test_repeated_passages_go(spark):
     shared, lines = [prose(9, 300 + i) for i in range(30)], [prose(9, 500 + i) for i in range(60)]
     passage = "\n".join(shared)
