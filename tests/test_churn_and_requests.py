@@ -2,6 +2,8 @@
 
 The records and request bodies below are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,3 +188,14 @@ def test_delivered_fields_keep_nan(spark):
     values[FIELDS.index("CouponUsed")] = float("nan")
     row = with_delivered_fields(frame(spark, [(1, 7, *values, None, None, None, None)]), model).first()
     assert row["CouponUsed"] != row["CouponUsed"] and row["OrderCount"] == 30.0
+
+
+def test_records_do_not_carry_their_whole_request(spark):
+    """Made-up requests: a row per record holds its own fields and id, not a copy of the request's arrays."""
+    body = '{"customers": [{"Tenure": 1}, {"Tenure": 2}], "customer_ids": [7, 8]}'
+    requests = spark.createDataFrame([(1, "/predict/batch", None, body)], "request_id long, endpoint string, customer_id long, body string")
+    records = explode_records(parse_bodies(requests).localCheckpoint())
+    assert [(r.position, r.customer_id, r.Tenure) for r in records.orderBy("position").collect()] == [(0, 7, 1.0), (1, 8, 2.0)]
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    beside = re.search(r"Generate (?:pos)?explode\(.*\), \[([^\]]*)\], false", plan)[1]
+    assert "request_id" in beside and "records" not in beside and "ids" not in re.findall(r"\w+", re.sub(r"#\w+", "", beside))
