@@ -36,6 +36,8 @@ HEADER = struct.Struct("<8s4Q")
 MAGIC = b"TOKENS01"
 #: For each control byte, how many bytes beyond the first each of its four ids takes.
 EXTRA_BYTES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8)
+#: For each number of bytes beyond the first, which of an id's four bytes are kept; one row read as one number.
+KEPT_BYTES = (np.arange(4) <= np.arange(4)[:, None]).view(np.uint32)[:, 0]
 BLOCKS = "part int, block int, path string, position long, size long, documents long, tokens long"
 
 
@@ -50,9 +52,9 @@ def encode_block(doc_ids: list[int | None], sequences: list[bytes]) -> bytes:
     for start in range(0, len(ids), 1 << 20):
         ranks = rank_of[ids[start : start + (1 << 20)]]
         extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-        data.append(ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]].tobytes())
-        quads = np.pad(extra, (0, -len(extra) % 4)).reshape(-1, 4)
-        control.append((quads << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1, dtype=np.uint8).tobytes())
+        data.append(ranks.view(np.uint8)[KEPT_BYTES[extra].view(bool)].tobytes())
+        first, second, third, fourth = np.pad(extra, (0, -len(extra) % 4)).reshape(-1, 4).T
+        control.append((first | second << 2 | third << 4 | fourth << 6).tobytes())
     body = b"".join(data)
     return b"".join(
         [
@@ -87,9 +89,9 @@ def decode_block(block: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray
         stop = min(start + (1 << 20), tokens)
         extra = EXTRA_BYTES[control[start // 4 : -(-stop // 4)]].reshape(-1)[: stop - start]
         count = int(extra.sum(dtype=np.int64)) + stop - start
-        wide = np.zeros((stop - start, 4), dtype=np.uint8)
-        wide[np.arange(4) <= extra[:, None]] = data[read : read + count]
-        ids[start:stop] = commonest[wide.view("<u4")[:, 0]]
+        wide = np.zeros(4 * (stop - start), dtype=np.uint8)
+        wide[KEPT_BYTES[extra].view(bool)] = data[read : read + count]
+        ids[start:stop] = commonest[wide.view("<u4")]
         read += count
     return [None if e else n for n, e in zip(numbers.tolist(), empty, strict=True)], lengths.astype(np.int64), ids
 
