@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 KNOWN_CHARS = 64
 BATCH_CHARS = 2_000_000
 _DOUBLE_SPACE = re.compile(r"\s\s")

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -399,3 +400,18 @@ def test_repeated_passages_agree_with_comparing_all_runs(spark):
                 shared.update(range(at, at + width))
         assert found[i] == [word for at, word in enumerate(words) if at not in shared]
         seen.update(runs)
+
+
+def test_pipeline_hands_over_few_texts_at_a_time(spark, monkeypatch, tmp_path):
+    import corpus_pipeline
+
+    spark.range(5_000, numPartitions=1).selectExpr("id doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+
+    def sizes(spark, docs, source_dir):
+        return docs.coalesce(1).mapInPandas(lambda batches: (pd.DataFrame({"rows": [len(b)]}) for b in batches), "rows long")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", sizes)])
+    usual = spark.conf.get(corpus_pipeline.BATCH_SETTING)
+    rows = [r.rows for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sum(rows) == 5_000 and max(rows) <= 2_000
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == usual
