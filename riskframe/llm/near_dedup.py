@@ -1,15 +1,11 @@
-"""Near-duplicate documents by an inverted join over MinHash coordinates.
+"""Near-duplicate documents by an inverted join over keys of several minimum hashes.
 
-Each distinct set of word shingles gets a signature of ``coordinates`` minimum hashes and is posted
-under every (coordinate, value) pair. Two sets of the wanted similarity agree in at least
-``least_matches`` coordinates but for a chance below one in ten million. That permits two savings:
+Each distinct set of word shingles gets keys, each made of ``KEY_HASHES`` minimum hashes, and is posted
+under every key. Two sets of the wanted similarity share a key but for a chance below one in ten million.
+Unlike sets seldom do, as all hashes of a key must agree, so common words bring few of them together,
+however many documents there are.
 
-* skipping: a pair that occurs in one set only is never merged, and a set that shares fewer than
-  ``least_matches`` pairs with anybody needs no further look;
-* prefixes: two sets with that many agreements share one of their rarest pairs, so the
-  ``least_matches - 1`` most frequent pairs of each set are left out.
-
-The remaining lists are merged in two steps that avoid comparing a big group's members with one
+The lists are merged in two steps that avoid comparing a big group's members with one
 another. First each member is compared with the smallest member of its lists. Then only lists that
 still hold several components are merged across those components. There, parity bitmaps rule out
 pairs before they become rows: each differing bit of two bitmaps needs a shingle that only one of
@@ -18,6 +14,7 @@ the sets has, so no link is lost. Every link is confirmed on the full shingle se
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,24 +27,34 @@ from riskframe.llm.components import components
 from riskframe.llm.hashing import scramble, shingle_set
 from riskframe.llm.shared import SLIM_ROWS, cut, join_counted
 
-COORDINATES = 64
-LEAST_MATCHES = 32
+KEY_HASHES = 4
+MISSED_LINKS = 1e-7
 SIMILARITY_PERCENT = 80
 LOT_PAIRS = 20_000
 LEAST_BYTES, MOST_BYTES = 32, 1024  # of a parity bitmap, which has two to four bits per shingle in between
 CELL_ROWS = 8_192
 COMPARED_WORDS = 2_000_000
-_SEEDS = scramble(np.arange(1, 1025, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
-    """Posting keys of a set: the minimum of each hash function, mixed with the function's number."""
-    least = np.full(coordinates, np.iinfo(np.uint64).max, dtype=np.uint64)
-    seeds = _SEEDS[:coordinates, None]
-    for start in range(0, len(shingles), 4096):
-        part = (shingles[None, start : start + 4096] ^ seeds) * np.uint64(0xD6E8FEB86659FD93)
-        least = np.minimum(least, ((part ^ (part >> np.uint64(32))) * (seeds[:, :1] | np.uint64(1))).min(axis=1))
-    return scramble(least ^ seeds[:, 0]).view(np.int64)
+def key_count(percent: int) -> int:
+    """How many keys let sets of that similarity share one, but for a chance of ``MISSED_LINKS``; lower similarities need more."""
+    return math.ceil(math.log(MISSED_LINKS) / math.log1p(-(min(percent / 100, 0.99) ** KEY_HASHES)))
+
+
+def posting_keys(shingles: np.ndarray, count: int) -> np.ndarray:
+    """Keys of a set, each mixed from the minima of ``KEY_HASHES`` hash functions over its shingles."""
+    seeds = scramble(np.arange(1, count * KEY_HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    factors, shifts = (seeds >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1), seeds.astype(np.uint32)[:, None]
+    values = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(seeds), np.iinfo(np.uint32).max, dtype=np.uint32)
+    for start in range(0, len(values), 2048):
+        hashed = factors * values[None, start : start + 2048]
+        hashed += shifts
+        np.minimum(least, hashed.min(axis=1), out=least)
+    keys = np.arange(count, dtype=np.uint64)
+    for column in least.reshape(count, KEY_HASHES).T:
+        keys = scramble(keys * np.uint64(3) + column)
+    return keys.view(np.int64)
 
 
 def parity_bitmap(shingles: np.ndarray) -> bytes:
@@ -57,7 +64,7 @@ def parity_bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
-def _sign(docs: DataFrame, width: int, coordinates: int) -> DataFrame:
+def _sign(docs: DataFrame, width: int, keys: int) -> DataFrame:
     """Per row: doc_id, the size, a 128-bit identity and the parity bitmap of its shingle set, and its posting keys."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,7 +79,7 @@ def _sign(docs: DataFrame, width: int, coordinates: int) -> DataFrame:
                         "set_a": [int(np.bitwise_xor.reduce(s).view(np.int64)) if len(s) else 0 for s in sets],
                         "set_b": [int(scramble(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets],
                         "parity": [parity_bitmap(s) for s in sets],
-                        "keys": [_signature(s, coordinates) if len(s) else np.empty(0, np.int64) for s in sets],
+                        "keys": [posting_keys(s, keys) if len(s) else np.empty(0, np.int64) for s in sets],
                     }
                 )
 
@@ -123,8 +130,6 @@ def near_duplicates(
     text_col: str = "text",
     width: int = 5,
     percent: int = SIMILARITY_PERCENT,
-    coordinates: int = COORDINATES,
-    least_matches: int = LEAST_MATCHES,
 ) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` hundredths.
 
@@ -137,7 +142,7 @@ def near_duplicates(
     table gives an empty result; other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = cut(_sign(docs, width, coordinates).withColumn("row", F.monotonically_increasing_id()))
+    signed = cut(_sign(docs, width, key_count(percent)).withColumn("row", F.monotonically_increasing_id()))
     filled = signed.filter("n_shingles > 0 and doc_id is not null")
     first = F.min(F.struct(F.col("doc_id").alias("node"), "row")).alias("first")
     classes = cut(filled.groupBy("n_shingles", "set_a", "set_b").agg(first).select("n_shingles", "set_a", "set_b", "first.*"))
@@ -145,24 +150,12 @@ def near_duplicates(
     nodes = join_counted(filled, chosen, ["row"], "left_semi", rows=SLIM_ROWS)
     nodes = cut(nodes.select(F.col("doc_id").alias("node"), "n_shingles", "parity", "keys"))
     postings = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
-    shared = cut(postings.groupBy("key").agg(F.count(F.lit(1)).alias("many")).filter("many > 1"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("many", "key")))
-    prefix = F.expr(f"slice(entries, 1, greatest(size(entries) - {least_matches - 1}, 0))")
-    lists = cut(
-        postings.join(shared, "key")
-        .groupBy("node", "n")
-        .agg(rarest_first.alias("entries"))
-        .select("node", "n", F.explode(prefix).alias("entry"))
-        .select("node", "n", F.col("entry.key").alias("key"))
-    )
-
-    heads = cut(lists.groupBy("key").agg(F.min(F.struct("node", "n")).alias("head"), F.count(F.lit(1)).alias("many")).filter("many > 1"))
-    stars = lists.join(heads, "key").select(
-        F.col("head.node").alias("a"), F.col("node").alias("b"), F.col("head.n").alias("n_a"), F.col("n").alias("n_b")
-    )
+    heads = postings.groupBy("key").agg(F.min(F.struct("node", "n")).alias("head"), F.count(F.lit(1)).alias("many"))
+    lists = cut(postings.join(cut(heads.filter("many > 1").drop("many")), "key"))
+    stars = lists.select(F.col("head.node").alias("a"), F.col("node").alias("b"), F.col("head.n").alias("n_a"), F.col("n").alias("n_b"))
     stars = cut(stars.filter("a <> b").filter(_close_in_size(percent)).select("a", "b").distinct())
     links = _confirmed(stars, docs, width, percent)
-    rest = _across_components(lists, components(links), nodes.select("node", "parity"), percent)
+    rest = _across_components(lists.drop("head"), components(links), nodes.select("node", "parity"), percent)
     rest = cut(rest.join(stars, ["a", "b"], "left_anti"))
     links = links.unionByName(_confirmed(rest, docs, width, percent))
     groups = cut(components(links).withColumnRenamed("component", "component_id"))

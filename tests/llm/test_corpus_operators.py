@@ -136,6 +136,20 @@ def test_near_duplicates_match_all_pairs(spark, odd_texts):
     assert near_duplicates(table(spark, [])).count() == 0
 
 
+def test_common_phrases_do_not_make_texts_worth_comparing(spark, monkeypatch):
+    compared, confirmed = [], near_dedup._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    phrases = [prose(10, 700 + i) for i in range(80)]
+    texts = [(i, " ".join(random.Random(i).sample(phrases, 10))) for i in range(60)]  # every phrase is in several texts
+    assert all(r["kept"] for r in near_duplicates(table(spark, texts), width=2).collect())
+    assert sum(compared) < 20
+
+
 def test_bitmaps_rule_out_most_pairs_but_no_link():
     rng = np.random.default_rng(5)
     base = {n: rng.integers(0, 2**63, n, dtype=np.uint64) for n in (125, 260, 5000)}
