@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -17,9 +18,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 KNOWN_WORDS = 500_000
 KNOWN_CHARS = 64
 BATCH_CHARS = 2_000_000
-_DOUBLE_SPACE = re.compile(r"\s\s")
+_SPACE_FIRST = re.compile(r" \s")
+_SPACE_LAST = [chr(code) + " " for code in range(0x3001) if chr(code).isspace() and chr(code) != " "]
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _ENDINGS = ".,;:!?"
+_SPACE_SIGN = "\u0120"  # how a byte-level vocabulary writes a space
 
 
 def ship_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -66,9 +69,12 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_with_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.starts_with_space[[number for token, number in vocabulary.items() if token.startswith(_SPACE_SIGN)]] = True
         self.spaced, self.bare = _Words(), _Words()
 
-    def _encode_words(self, places: dict[str, bytearray], lead: str) -> None:
+    def _encode_each(self, places: dict[str, bytearray], lead: str) -> None:
         words = list(places)
         for start in range(0, len(words), 10_000):
             part = words[start : start + 10_000]
@@ -76,6 +82,22 @@ class WordEncoder:
             for word, encoding in zip(part, found, strict=True):
                 places[word] += array("I", encoding.ids).tobytes()
 
+    def _encode_spaced(self, places: dict[str, bytearray]) -> None:
+        """Encode words after a space, many as one text: there, a word's ids begin where an id begins with a space."""
+        words = [w for w in places if w and " " not in w and not w[0].isspace() and not w[-1].isspace()]
+        rest = places if len(words) < len(places) else {}
+        for start in range(0, len(words), 10_000):
+            part = words[start : start + 10_000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids, dtype=np.uint32)
+            limits = [*(4 * np.flatnonzero(self.starts_with_space[ids])).tolist(), ids.nbytes]
+            if len(limits) != len(part) + 1:
+                rest = places
+                continue
+            data = ids.tobytes()
+            for word, begin, end in zip(part, limits, limits[1:], strict=False):
+                places[word] += data[begin:end]
+        self._encode_each({word: place for word, place in rest.items() if not place}, " ")
+
     def _fill(self) -> None:
         """Encode all words met since the last call; those that end in punctuation are put together from two parts."""
         whole, ended = self.spaced.take_unfilled(), {}
@@ -85,8 +107,8 @@ class WordEncoder:
                 ended[word] = (whole.pop(word), self.spaced[stem], self.bare[word[len(stem) :]])
         whole |= self.spaced.take_unfilled()
         bare = self.bare.take_unfilled()
-        self._encode_words(whole, " ")
-        self._encode_words(bare, "")
+        self._encode_spaced(whole)
+        self._encode_each(bare, "")
         for place, stem, end in ended.values():
             place += stem
             place += end
@@ -94,14 +116,18 @@ class WordEncoder:
         self.spaced.keep({word: parts[0] for word, parts in ended.items()})
         self.bare.keep(bare)
 
+    def forget(self) -> None:
+        """Free the memory of all words met so far."""
+        self.spaced, self.bare = _Words(), _Words()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.spaced) + len(self.bare) > KNOWN_WORDS:
-            self.spaced.clear()
-            self.bare.clear()
+            self.forget()
         spaced, found = self.spaced.__getitem__, []
         for text in texts:
-            words = _SINGLE_SPACE.split(text) if _DOUBLE_SPACE.search(text) else text.split(" ")
+            uneven = _SPACE_FIRST.search(text) or any(map(text.__contains__, _SPACE_LAST))  # a space beside other white space
+            words = _SINGLE_SPACE.split(text) if uneven else text.split(" ")
             first = self.bare[words[0]]
             del words[0]
             found.append([first, *map(spaced, words)])

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -343,6 +344,22 @@ def test_long_words_are_not_kept():
     assert max(map(len, [*encoder.spaced, *encoder.bare])) < 100
 
 
+def test_new_words_are_encoded_together():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
+        encoder = WordEncoder(file.read())
+    tokenizer, given = encoder.tokenizer, []
+
+    def encode(texts, **options):
+        given.extend(texts)
+        return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = SimpleNamespace(encode_batch_fast=encode)
+    texts = [prose(900, 8), "a\nb c\n\nd \ne é\u2003f  g <|endoftext|> h\n", "x y\u00a0 z "]
+    plain = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == plain
+    assert len(encoder.spaced) > 400 and len(given) < 20
+
+
 def test_columns_named_like_working_columns_are_kept(spark):
     clashing = ("shards", "source_blocks", "_size", "_source", "seats", "rank", "each", "first_rank", "slot_length", "in_1", "_cell")
     extra = [F.lit(name).alias(name) for name in clashing]
