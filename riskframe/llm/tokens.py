@@ -137,19 +137,25 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def word_encoder(definition: str) -> WordEncoder:
-    """This worker's encoder; it keeps its words from task to task."""
+    """This worker's encoder. Loading it takes longer than a short task, so it stays for later ones."""
     return WordEncoder(definition)
 
 
 def encoded(batches: Iterator[pd.DataFrame], tokenizer: Broadcast, end_id: int) -> Iterator[tuple[object, bytes]]:
-    """Each row's ``doc_id`` and its text's ids with ``end_id`` after them; null text counts as empty."""
+    """Each row's ``doc_id`` and its text's ids with ``end_id`` after them; null text counts as empty.
+
+    The encoder's words are freed at the end: an executor may keep more idle workers than it runs tasks.
+    """
     encoder = word_encoder(tokenizer.value)
     end = array("I", [end_id]).tobytes()
-    for batch in batches:
-        ids, texts = batch["doc_id"].tolist(), [t or "" for t in batch["text"]]
-        start = chars = 0
-        for stop, text in enumerate(texts, 1):
-            chars += len(text)
-            if chars >= BATCH_CHARS or stop == len(texts):
-                yield from zip(ids[start:stop], (x + end for x in encoder.encode(texts[start:stop])), strict=True)
-                start, chars = stop, 0
+    try:
+        for batch in batches:
+            ids, texts = batch["doc_id"].tolist(), [t or "" for t in batch["text"]]
+            start = chars = 0
+            for stop, text in enumerate(texts, 1):
+                chars += len(text)
+                if chars >= BATCH_CHARS or stop == len(texts):
+                    yield from zip(ids[start:stop], (x + end for x in encoder.encode(texts[start:stop])), strict=True)
+                    start, chars = stop, 0
+    finally:
+        encoder.forget()

@@ -21,7 +21,7 @@ from riskframe.llm.licenses import TEXTS, find_licenses, known_licenses, whole_t
 from riskframe.llm.line_dedup import line_chunks, remove_repeated_lines
 from riskframe.llm.near_dedup import near_duplicates, parity_bitmap, possible_pairs
 from riskframe.llm.quality import fit_quality, score_quality
-from riskframe.llm.tokens import WordEncoder, ship_tokenizer
+from riskframe.llm.tokens import WordEncoder, encoded, ship_tokenizer, word_encoder
 from riskframe.llm.vector_search import top_k
 
 DOCS = "doc_id long, text string, source string, name string, row string, kept string"
@@ -360,6 +360,15 @@ def test_new_words_are_encoded_together():
     assert len(encoder.spaced) > 400 and len(given) < 20
 
 
+def test_words_are_freed_after_the_last_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
+        tokenizer = SimpleNamespace(value=file.read())
+    batches = iter([pd.DataFrame({"doc_id": [1, 2], "text": ["one two three", None]})])
+    assert [(i, len(ids)) for i, ids in encoded(batches, tokenizer, 0)] == [(1, 16), (2, 4)]
+    encoder = word_encoder(tokenizer.value)
+    assert not encoder.spaced and not encoder.bare
+
+
 def test_columns_named_like_working_columns_are_kept(spark):
     clashing = ("shards", "source_blocks", "_size", "_source", "seats", "rank", "each", "first_rank", "slot_length", "in_1", "_cell")
     extra = [F.lit(name).alias(name) for name in clashing]
